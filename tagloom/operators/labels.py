@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tagloom.operators.patterns import all_found, once
 from tagloom.sources.rules import LabelPack
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _label_array(cell: str) -> Column:
@@ -39,9 +41,9 @@ def rule_flags(pack: LabelPack, text: Column) -> list[tuple[object, Column]]:
 
 def label_set(pack: LabelPack, text: Column) -> Column:
     """Sorted distinct labels of all firing rules (an empty array when none fires)."""
-    parts = [F.when(f, _label_array(r.cell)).otherwise(_EMPTY) for r, f in rule_flags(pack, text)]
+    parts = [F.when(f, _label_array(r.cell)).otherwise(_empty()) for r, f in rule_flags(pack, text)]
     if not parts:
-        return _EMPTY
+        return _empty()
     return F.array_sort(F.array_distinct(F.flatten(F.array(*parts))))
 
 

@@ -152,10 +152,14 @@ def export_tsv(df: DataFrame, path: str, columns: list[str]) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``, for intermediate files."""
+    """A cluster-wide folder for files a job writes besides tables.
+
+    The folder named by ``spark.checkpoint.dir`` when set, else the session's warehouse
+    (where its tables live, so it is shared by every executor).
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 
