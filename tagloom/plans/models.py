@@ -6,11 +6,11 @@ train only on the training part, report held-out accuracy to a table, and save t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.sampling import draw
-from tagloom.plans.labeling import label_pack, tag_messages
+from tagloom.plans.labeling import label_pack
 from tagloom.operators.labels import label_set
 from tagloom.sources import sinks
 from tagloom.sources.tables import scan_all
@@ -48,26 +48,37 @@ def _affixes(train: DataFrame) -> DataFrame:
 
 
 def _predict(raws: DataFrame, names: DataFrame, affixes: DataFrame) -> DataFrame:
-    """Predicted cleaned name per raw sender: known key, else key without a learned affix."""
-    spark = raws.sparkSession
+    """Predicted cleaned name per raw sender.
+
+    The cleaned raw name, then the name without a learned suffix, without a learned prefix,
+    and without both, are looked up in that order; the first known one wins. A name never
+    seen falls back to the cleaned raw name without its suffix.
+    """
+    from tagloom.operators.patterns import java_quote
+
     rows = affixes.collect()
     prefixes = sorted({r["affix"] for r in rows if r["kind"] == "prefix"}, key=lambda s: (-len(s), s))
     suffixes = sorted({r["affix"] for r in rows if r["kind"] == "suffix"}, key=lambda s: (-len(s), s))
-    from tagloom.operators.patterns import java_quote
+
+    def strip(c, affix_list, pattern):
+        if not affix_list:
+            return c
+        out = F.regexp_replace(c, pattern.format("|".join(java_quote(a) for a in affix_list)), "")
+        return F.when(F.length(out) > 0, out).otherwise(c)
 
     key = clean_sender(F.col("raw"))
-    stripped = key
-    if suffixes:
-        stripped = F.regexp_replace(stripped, "(?:" + "|".join(java_quote(s) for s in suffixes) + ")$", "")
-    if prefixes:
-        stripped = F.regexp_replace(stripped, "^(?:" + "|".join(java_quote(s) for s in prefixes) + ")", "")
-    staged = raws.select("raw", key.alias("key"), F.when(F.length(stripped) > 0, stripped).otherwise(key).alias("bare"))
-    known = names.select(F.col("key").alias("k1"), F.col("label").alias("by_key"))
-    known2 = names.select(F.col("key").alias("k2"), F.col("label").alias("by_bare"))
-    del spark
-    out = staged.join(known, F.col("key") == F.col("k1"), "left").join(known2, F.col("bare") == F.col("k2"), "left")
-    pred = F.coalesce(F.col("by_key"), F.col("by_bare"), F.col("bare"))
-    return out.select("raw", F.when(F.length(pred) > 0, pred).otherwise(F.col("raw")).alias("predicted"))
+    no_suffix = strip(key, suffixes, "(?:{})$")
+    no_prefix = strip(key, prefixes, "^(?:{})")
+    bare = strip(no_suffix, prefixes, "^(?:{})")
+    staged = raws.select("raw", key.alias("c0"), no_suffix.alias("c1"), no_prefix.alias("c2"), bare.alias("c3"))
+    known = names.select(F.col("key"), F.col("label"))
+    lookups = []
+    for i in range(4):
+        k = known.select(F.col("key").alias(f"k{i}"), F.col("label").alias(f"l{i}"))
+        staged = staged.join(k, F.col(f"c{i}") == F.col(f"k{i}"), "left")
+        lookups.append(F.col(f"l{i}"))
+    pred = F.coalesce(*lookups, F.col("c1"))
+    return staged.select("raw", F.when(F.length(pred) > 0, pred).otherwise(F.col("raw")).alias("predicted"))
 
 
 def sender_name_model(spark: SparkSession, root: str, seed: int = 17, database: str | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ idempotently by batch id, and recomputes only the days a batch touched.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,23 @@ from tagloom.sources.tables import MESSAGE_COLUMNS, PARTITION_COLUMNS, table_pat
 FILES_PER_BATCH = 100
 
 
-def message_stream(spark: SparkSession, root: str, name: str = "messages") -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table's files as a stream: every new file landing in the table is a new batch.
+
+    A table stored as a folder is streamed as that folder. A table stored as one file is
+    streamed from its parent folder, restricted to that file name.
+    """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
+    return reader.parquet(path)
+
+
+def message_stream(spark: SparkSession, root: str, name: str = "messages") -> DataFrame:
+    return table_stream(spark, root, name)
 
 
 def _locations(spark: SparkSession, target: str | None, default: str, checkpoint: str | None) -> tuple[str, str]:
@@ -82,7 +97,8 @@ def stream_dedup_messages(spark: SparkSession, root: str, target: str | None = N
     """Emit each row_key the first time it is seen, however late a copy arrives."""
     target, checkpoint = _locations(spark, target, "stream_messages_dedup", checkpoint)
     rows = message_stream(spark, root).select(*MESSAGE_COLUMNS).dropDuplicates(["row_key"])
-    append_stream(rows, target, checkpoint, PARTITION_COLUMNS)
+    # State is keyed by row_key; regroup by output partition so each task writes few files.
+    append_stream(rows.repartition(*PARTITION_COLUMNS), target, checkpoint, PARTITION_COLUMNS)
     return spark.table(target).select(*MESSAGE_COLUMNS)
 
 
@@ -145,9 +161,7 @@ def stream_feed_ingest(spark: SparkSession, root: str, target: str | None = None
     """
     target, checkpoint = _locations(spark, target, "feed_rows", checkpoint)
     staged_t, ledger_t, quarantine_t = f"{target}_landing", f"{target}_ledger", f"{target}_quarantine"
-    path = table_path(root, "feed_lines")
-    schema = spark.read.parquet(path).schema
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
+    source = table_stream(spark, root, "feed_lines")
     out_cols = ["feed", "dt", "file", "line_no", "fields"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
