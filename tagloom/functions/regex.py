@@ -50,13 +50,20 @@ def check_python(pattern: str, rule: str, field: str, min_groups: int = 0) -> No
         )
 
 
+_CHECKED: set[tuple[str, tuple]] = set()
+
+
 def check_java(spark, patterns: list[tuple[str, str, str]]) -> None:
     """Compile every translated pattern in one Spark job; name the rule that fails.
 
-    ``patterns`` holds ``(rule, field, java_pattern)`` triples.
+    ``patterns`` holds ``(rule, field, java_pattern)`` triples. A pack already checked in
+    this application is not checked again.
     """
     if not patterns:
         return
+    key = (spark.sparkContext.applicationId, tuple(p for _, _, p in patterns))
+    if key in _CHECKED:
+        return
     from pyspark.sql import functions as F
 
     df = spark.createDataFrame(patterns, "rule string, field string, pattern string")
@@ -68,3 +75,4 @@ def check_java(spark, patterns: list[tuple[str, str, str]]) -> None:
             if pat in text:
                 raise RulePatternError(f"rule {rule}: {field} {pat!r} rejected by Spark") from exc
         raise RulePatternError(f"a rule pattern is rejected by Spark: {text[:500]}") from exc
+    _CHECKED.add(key)

@@ -35,9 +35,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cores when the input has fewer splits than cores.
+
+    Rule evaluation is CPU-bound per row; a table stored in a few large row groups would
+    otherwise run on a few cores. A large input already has more splits than cores and is
+    left as it is (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * 2)
+    return df
+
+
 def scan_all(spark: SparkSession, root: str, name: str = "messages") -> DataFrame:
-    """The message columns of every partition."""
-    return read_table(spark, root, name).select(*MESSAGE_COLUMNS)
+    """The message columns of every partition, spread over the cores."""
+    return spread(read_table(spark, root, name).select(*MESSAGE_COLUMNS))
 
 
 def batch_scope(date: str, batch_pattern: str) -> Column:
