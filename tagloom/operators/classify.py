@@ -41,6 +41,16 @@ def rule_passes(rule: ClassRule, text: Column, app: Column, raw: Column, listed:
     return gate & all_found(text, rule.required, rule.veto)
 
 
+def class_winner(rules: list[ClassRule], allow_list: list[str], text: Column, app: Column, raw: Column) -> Column:
+    """1-based position of the first passing class rule, NULL when none passes."""
+    listed = allow_list_hit(raw, allow_list)
+    chain = None
+    for i, rule in enumerate(rules, 1):
+        cond = rule_passes(rule, text, app, raw, listed)
+        chain = F.when(cond, F.lit(i)) if chain is None else chain.when(cond, F.lit(i))
+    return chain if chain is not None else F.lit(None).cast("int")
+
+
 def classify_first(
     df: DataFrame,
     rules: list[ClassRule],

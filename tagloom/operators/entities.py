@@ -47,6 +47,26 @@ def captured(rules: list[EntityRule], winner: Column, text: Column) -> Column:
     return chain if chain is not None else F.lit(None).cast("string")
 
 
+def with_entity_flag(
+    df: DataFrame,
+    rules: list[EntityRule],
+    out: str = "_entity",
+    text: str = "msg",
+    app: str = "app_name",
+    raw: str = "suspected_app_name",
+) -> DataFrame:
+    """Adds ``out``: the winning rule captures a non-empty entity (the row would be kept).
+
+    The winner is computed once per row before the capture reads it.
+    """
+    if not rules:
+        return df.withColumn(out, F.lit(False))
+    t, a, r = F.col(text), F.col(app), F.col(raw)
+    staged = once(df, {"_winner": winner_index(rules, t, a, r)})
+    flag = F.coalesce(F.length(captured(rules, F.col("_winner"), t)) > 0, F.lit(False))
+    return staged.withColumn(out, flag).drop("_winner")
+
+
 def _attribute(rules: list[EntityRule], winner: Column, name: str) -> Column:
     return F.element_at(F.array(*[F.lit(getattr(r, name)) for r in rules]), winner)
 

@@ -19,9 +19,16 @@ PROVINCE_DIRECT_KEY = "省直"
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only when the dimension is proven small."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    """A dimension proven small, as broadcast local rows; otherwise the plan unchanged.
+
+    The dimension is computed once (at most ``max_rows + 1`` rows are fetched). Under the
+    bound its rows replace its whole sub-plan, so the fact query broadcasts them without
+    re-running the dimension's joins and aggregations; over it, the join stays a shuffle.
+    """
+    rows = dim.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return dim
+    return F.broadcast(dim.sparkSession.createDataFrame(rows, dim.schema))
 
 
 def flatten_hierarchy(areas: DataFrame) -> DataFrame:

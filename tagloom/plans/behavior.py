@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators.classify import MAX_ALLOW_LIST, classify_first
-from tagloom.operators.entities import extract_entity
+from tagloom.operators.classify import MAX_ALLOW_LIST, class_winner, classify_first
+from tagloom.operators.entities import with_entity_flag
 from tagloom.operators.keywords import clean_names
 from tagloom.operators.labels import label_set
 from tagloom.operators.patterns import once
@@ -64,23 +64,26 @@ def behavior_reach(spark: SparkSession, root: str) -> DataFrame:
 def sender_rule_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per cleaned sender: distinct messages, and how many each rule pack structures.
 
-    All three packs run in one pass over the distinct messages: the label set, the entity
-    winner and the class winner are three columns of the same row, and one aggregation
-    per sender counts them.
+    All three packs run in one projection over the distinct messages (label set, entity
+    flag, class winner are columns of the same row) and one aggregation per sender counts
+    them, so there is no join.
     """
     from tagloom.plans.entities import entity_pack
     from tagloom.plans.labeling import label_pack
 
     base = scan_all(spark, root).select("row_key", "app_name", "suspected_app_name", "msg").dropDuplicates(["row_key"])
-    tagged = once(base, {"_labels": label_set(label_pack(spark, root), F.col("msg"))})
-    entities = extract_entity(tagged, entity_pack(spark, root)).select("row_key", F.lit(True).alias("_entity"))
-    behaviors = classify_first(tagged, class_pack(spark, root), allow_list(spark, root)).select(
-        "row_key", F.lit(True).alias("_behavior")
+    t, a, r = F.col("msg"), F.col("app_name"), F.col("suspected_app_name")
+    flags = once(
+        base,
+        {
+            "_labelled": F.size(label_set(label_pack(spark, root), t)) > 0,
+            "_behavior": class_winner(class_pack(spark, root), allow_list(spark, root), t, a, r).isNotNull(),
+        },
     )
-    joined = tagged.join(entities, "row_key", "left").join(behaviors, "row_key", "left")
-    return joined.groupBy("app_name").agg(
+    flags = with_entity_flag(flags, entity_pack(spark, root))
+    return flags.groupBy("app_name").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.size("_labels") > 0).alias("labelled"),
-        F.count_if(F.coalesce(F.col("_entity"), F.lit(False))).alias("with_entity"),
-        F.count_if(F.coalesce(F.col("_behavior"), F.lit(False))).alias("with_behavior"),
+        F.count_if("_labelled").alias("labelled"),
+        F.count_if("_entity").alias("with_entity"),
+        F.count_if("_behavior").alias("with_behavior"),
     )

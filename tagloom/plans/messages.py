@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.columns import strict_date, time_slot
-from tagloom.operators.entities import extract_entity
+from tagloom.operators.entities import with_entity_flag
 from tagloom.operators.labels import label_set
 from tagloom.operators.patterns import once
 from tagloom.plans.entities import entity_pack
@@ -100,22 +100,20 @@ def approx_message_length_quantiles(
 def batch_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per batch partition: input rows, distinct keys, labelled, unlabelled and entity rows.
 
-    Labels and entities are computed in the same pass as the counts.
+    Labels and entities are flags of the same row, counted by one aggregation.
     """
     msgs = scan_all(spark, root)
-    tagged = once(msgs, {"_labels": label_set(label_pack(spark, root), F.col("msg"))})
-    with_entity = extract_entity(tagged, entity_pack(spark, root)).select("row_key", "the_date", "file_no", F.lit(1).alias("_e"))
-    ent_counts = with_entity.groupBy("the_date", "file_no").agg(F.count(F.lit(1)).alias("entity_rows"))
-    counts = tagged.groupBy("the_date", "file_no").agg(
+    t, a, r = F.col("msg"), F.col("app_name"), F.col("suspected_app_name")
+    flags = with_entity_flag(once(msgs, {"_labelled": F.size(label_set(label_pack(spark, root), t)) > 0}), entity_pack(spark, root))
+    counts = flags.groupBy("the_date", "file_no").agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_distinct("row_key").alias("distinct_keys"),
-        F.count_if(F.size("_labels") > 0).alias("labelled_rows"),
+        F.count_if("_labelled").alias("labelled_rows"),
+        F.count_if("_entity").alias("entity_rows"),
     )
-    out = counts.join(ent_counts, ["the_date", "file_no"], "left")
-    return out.select(
+    return counts.select(
         "the_date", "file_no", "input_rows", "distinct_keys", "labelled_rows",
-        (F.col("input_rows") - F.col("labelled_rows")).alias("unlabelled_rows"),
-        F.coalesce(F.col("entity_rows"), F.lit(0)).cast("long").alias("entity_rows"),
+        (F.col("input_rows") - F.col("labelled_rows")).alias("unlabelled_rows"), "entity_rows",
     )
 
 

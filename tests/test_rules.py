@@ -89,3 +89,31 @@ def test_replace_keywords_matches_model(spark, root, messages):
 def test_rule_coverage_laws(spark, root):
     for r in entities.rule_coverage(spark, root).collect():
         assert r["extracted"] <= r["won"] <= r["triggered"] - r["vetoed"] <= r["gated"]
+
+
+def test_batch_reconciliation_agrees_with_jobs(spark, root):
+    from tagloom.plans import messages
+
+    rec = messages.batch_reconciliation(spark, root).collect()
+    assert sum(r["labelled_rows"] for r in rec) == labeling.label_rows(spark, root).count()
+    assert sum(r["entity_rows"] for r in rec) == entities.entity_rows(spark, root).count()
+    for r in rec:
+        assert r["labelled_rows"] + r["unlabelled_rows"] == r["input_rows"]
+        assert r["distinct_keys"] <= r["input_rows"]
+
+
+def test_sender_rule_profile_agrees_with_jobs(spark, root, messages):
+
+
+    prof = {r["app_name"]: r for r in behavior.sender_rule_profile(spark, root).collect()}
+    ent = entities.entity_rows(spark, root).select("app_name", "row_key").distinct().groupBy("app_name").count().collect()
+    for r in ent:
+        assert prof[r["app_name"]]["with_entity"] == r["count"]
+    beh = behavior.behavior_rows(spark, root).select("app_name", "row_key").distinct().groupBy("app_name").count().collect()
+    for r in beh:
+        assert prof[r["app_name"]]["with_behavior"] == r["count"]
+    lab = labeling.label_rows(spark, root).select("row_key").distinct().count()
+    assert sum(r["labelled"] for r in prof.values()) == lab
+    assert sum(r["messages"] for r in prof.values()) == len({m["row_key"] for m in messages})
+    assert all(max(r["labelled"], r["with_entity"], r["with_behavior"]) <= r["messages"] for r in prof.values())
+
