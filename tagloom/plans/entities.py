@@ -176,8 +176,9 @@ def migrate_table(spark: SparkSession, root: str, source: str | None = None, tar
     """Move the delivery layout to the with-text layout names: rename table and columns.
 
     Plain file tables cannot rename columns in place, so the migration writes the renamed,
-    reordered columns to the new name with the same partitioning, checks the row count and
-    drops the old table.
+    reordered columns to the new name with the same partitioning and checks the row count.
+    The old name is then retired by renaming that table to ``<source>_retired_<run>``, so
+    nothing is deleted.
     """
     db = sinks.run_database(spark)
     if source is None:
@@ -193,5 +194,6 @@ def migrate_table(spark: SparkSession, root: str, source: str | None = None, tar
     after = spark.table(target).count()
     if before != after:
         raise RuntimeError(f"migration of {source} lost rows: {before} -> {after}")
-    spark.sql(f"DROP TABLE {sinks.quote_name(source)}")
+    retired = f"{source}_retired_{sinks.run_id()}"
+    spark.sql(f"ALTER TABLE {sinks.quote_name(source)} RENAME TO {sinks.quote_name(retired)}")
     return spark.table(target).select(*(META + ["virtual_id", "virtual_id_type", "is_owner", "scene", "the_date", "file_no"]))
