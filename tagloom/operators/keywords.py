@@ -57,6 +57,26 @@ def build_dictionary(lines: DataFrame, line: str = "line", order: str = "line_no
     return parsed.groupBy("keyword").agg(F.max_by("canonical", "line_no").alias("canonical"))
 
 
+def dictionary_from_synonyms(
+    entries: DataFrame, canonical: str = "canonical", synonyms: str = "synonyms", order: str | None = None
+) -> DataFrame:
+    """Dictionary from ``canonical -> [synonym, ...]`` rows (for example read from JSON).
+
+    Each synonym (lower-cased, trimmed) maps to its canonical name; the canonical name maps
+    to itself. When a keyword appears twice, the row with the highest ``order`` wins (by
+    default the canonical name breaks the tie).
+    """
+    rank = F.col(order) if order else F.lit(0)
+    words = entries.select(
+        rank.alias("_o"),
+        F.col(canonical).alias("canonical"),
+        F.explode(F.array_union(F.array(F.col(canonical)), F.coalesce(F.col(synonyms), F.array().cast("array<string>")))).alias("k"),
+    )
+    keyed = words.select("_o", F.lower(strip_ws(F.col("k"))).alias("keyword"), "canonical").filter(F.length("keyword") > 0)
+    best = keyed.groupBy("keyword").agg(F.max(F.struct("_o", "canonical")).alias("b"))
+    return best.select("keyword", F.col("b.canonical").alias("canonical"))
+
+
 def update_dictionary(base: DataFrame, additions: DataFrame, removals: DataFrame) -> DataFrame:
     """Additions replace base entries of the same keyword; removed keywords go (case-blind)."""
     kept = base.join(additions.select("keyword"), "keyword", "left_anti")
@@ -172,6 +192,11 @@ class CompiledDictionary:
         return F.coalesce(text.rlike(self.pattern), F.lit(False))
 
 
+def contains_keyword(df: DataFrame, text: str, dictionary: DataFrame, out: str = "has_keyword") -> DataFrame:
+    """Flags rows whose text contains any dictionary keyword as a whole word."""
+    return df.withColumn(out, CompiledDictionary(dictionary).contains_any(F.col(text)))
+
+
 def lookup_keyword(df: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
     """Whole-value membership: canonical name of ``lower(column)``, NULL when absent.
 

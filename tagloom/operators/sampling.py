@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Groups whose thresholds are compiled into the plan; more groups use a plain window rank.
+MAX_GROUPS = 10_000
 _TWO_63 = 9.223372036854775807e18
 _TWO_64 = 1.8446744073709552e19
 
@@ -37,7 +39,13 @@ def sample_per_group(
     """Up to ``n`` rows per group with the smallest draws (ties broken by key)."""
     g = F.col(group) if group else F.lit(0)
     drawn = df.withColumn("_draw", draw(seed, F.col(key))).withColumn("_grp", g)
-    counts = {r["_grp"]: r["count"] for r in drawn.groupBy("_grp").count().collect()}
+    rank = F.row_number().over(Window.partitionBy("_grp").orderBy("_draw", key))
+    group_rows = drawn.groupBy("_grp").count().limit(MAX_GROUPS + 1).collect()
+    if len(group_rows) > MAX_GROUPS:
+        # Many groups: rank within each group directly; for n up to Spark's window group
+        # limit threshold a per-task top-n runs before the shuffle.
+        return drawn.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_draw", "_grp", "_rank")
+    counts = {r["_grp"]: r["count"] for r in group_rows}
     widen = 0
     while True:
         limits = [(k, _threshold(n, c, widen)) for k, c in counts.items()]
@@ -53,7 +61,6 @@ def sample_per_group(
         if not short:
             break
         widen += 1
-    rank = F.row_number().over(Window.partitionBy("_grp").orderBy("_draw", key))
     return candidates.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_draw", "_grp", "_rank")
 
 

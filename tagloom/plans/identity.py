@@ -2,7 +2,9 @@
 
 Connected components by label propagation on the owner-handle graph: every owner starts
 with its own id; each round, a handle takes the least label of its owners and an owner the
-least label of its handles. Rounds repeat until no label changes. Each round's labels are
+least label of its handles, then each owner also takes its label's own label (pointer
+jumping, so long chains settle in logarithmically many rounds). Rounds repeat until no
+label changes. Each round's labels are
 written to a table (cutting lineage), and only distinct owner-handle edges are shuffled,
 so a hot owner costs one edge per handle, not one per message.
 """
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tagloom.plans.entities import OWNED, entity_rows
 from tagloom.sources import sinks
 
-MAX_ROUNDS = 100
+MAX_ROUNDS = 1000
 
 
 def owned_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +38,14 @@ def components(edges: DataFrame, database: str) -> DataFrame:
         old = spark.table(current)
         handle_label = e.join(old, "mobile_id").groupBy("entity_type", "entity").agg(F.min("label").alias("hl"))
         new = e.join(handle_label, ["entity_type", "entity"]).groupBy("mobile_id").agg(F.min("hl").alias("label"))
+        # Pointer jumping: a label is itself an owner; take that owner's label too, which
+        # halves chain lengths each round.
+        jumped = new.alias("a").join(new.alias("b"), F.col("a.label") == F.col("b.mobile_id"), "left").select(
+            F.col("a.mobile_id").alias("mobile_id"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+        )
         nxt = f"{database}.identity_labels_{i}"
-        sinks.overwrite_table(new, nxt)
+        sinks.overwrite_table(jumped, nxt)
         changed = (
             spark.table(nxt).alias("n").join(old.alias("o"), "mobile_id")
             .filter(F.col("n.label") != F.col("o.label")).limit(1).count()

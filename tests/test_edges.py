@@ -225,3 +225,37 @@ def test_feed_parsing_and_checks(spark):
     assert files == {"a.txt": True, "b.txt": False}
     parsed = feeds.parse_lines(lines.filter(F.col("line_no") == 2), "register_change_info").first()
     assert parsed["altitem"] == "a，b" and parsed["altdate"] == "2021-01-01"
+
+
+def test_relational_filters_and_unions(spark):
+    from tagloom.operators import relational as Rel
+
+    df = spark.createDataFrame(
+        [("星河", None, "a", "2021-12-30"), (None, "MyShop", "", "2022-01-05"), ("x", "y", "无", None), ("z", "", None, "bad")],
+        "app_name string, suspected_app_name string, v string, d string",
+    )
+    assert Rel.sender_filter(df, "星河").count() == 1
+    assert Rel.sender_filter(df, "shop").count() == 1
+    assert [r["v"] for r in Rel.drop_blank(df, "v").collect()] == ["a"]
+    assert [r["d"] for r in Rel.drop_future(df, "d", "2021-12-31").collect()] == ["2021-12-30"]
+    assert sorted(r["d"] for r in Rel.recent_rows(df, "d", "2021-12-31", 7).collect()) == ["2021-12-30", "2022-01-05"]
+    ages = spark.createDataFrame([(1,), (150,), (200,)], "age int")
+    assert Rel.range_check(ages, F.col("age"), 0, 122, keep=False).count() == 2
+    a = spark.createDataFrame([(1, "x")], "id int, name string")
+    b = spark.createDataFrame([(2,)], "id int")
+    tagged = Rel.union_tagged([("t1", a), ("t1", b)], ["id", "name"]).collect()
+    assert [(r["tag"], r["id"], r["name"]) for r in tagged] == [("t1", 1, "x"), ("t1", 2, None)]
+    assert Rel.union_padded([a, b]).count() == 2
+
+
+def test_dictionary_from_synonyms_and_contains(spark):
+    entries = spark.createDataFrame(
+        [(1, "北溟大学", ["北溟", " Data Lab "]), (2, "数据实验室", ["data lab"])],
+        "o int, canonical string, synonyms array<string>",
+    )
+    d = K.dictionary_from_synonyms(entries, order="o")
+    got = {r["keyword"]: r["canonical"] for r in d.collect()}
+    assert got == {"北溟大学": "北溟大学", "北溟": "北溟大学", "data lab": "数据实验室", "数据实验室": "数据实验室"}
+    msgs = spark.createDataFrame([("来自北溟的通知",), ("datalab",)], "msg string")
+    flags = [r["has_keyword"] for r in K.contains_keyword(msgs, "msg", d).collect()]
+    assert flags == [True, False]

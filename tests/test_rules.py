@@ -8,6 +8,11 @@ import models as M
 from tagloom.plans import behavior, entities, keywords, labeling
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="module")
 def messages(root):
     return M.table(root, "messages")
