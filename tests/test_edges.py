@@ -259,3 +259,17 @@ def test_dictionary_from_synonyms_and_contains(spark):
     msgs = spark.createDataFrame([("来自北溟的通知",), ("datalab",)], "msg string")
     flags = [r["has_keyword"] for r in K.contains_keyword(msgs, "msg", d).collect()]
     assert flags == [True, False]
+
+
+def test_read_rules_from_tab_separated_file(spark, scratch):
+    import os
+
+    path = os.path.join(scratch, "entity_rules.tsv")
+    header = "id\trule_id\tlevel_1_forward_rule_app\tlevel_1_forward_rule_content\tlevel_1_backward_rule_content\textract_rule_content\tentity_index\tentity_type\tis_owner\tscene_classification\tis_active"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(header + "\n")
+        f.write("1\tE1\t.\tID:\t.\tID:(\\w+)\t1\tt\t是\ts\t1\n")
+        f.write("2\tE2\t.\tID:\t.\tID:(\\w+)\t1\tt\t是\ts\t0\n\n\n")
+    rules = R.read_rules(spark, path, "entity")
+    pack = R.load_entity_rules(spark, rules)
+    assert [r.rule_id for r in pack] == ["E1"] and pack[0].capture == "ID:(\\w+)"
