@@ -57,9 +57,13 @@ def _locations(spark: SparkSession, target: str | None, default: str, checkpoint
 
 
 def append_stream(rows: DataFrame, target: str, checkpoint: str, by: list[str]) -> None:
-    """Append a stream to a partitioned table; process what is available, then stop."""
+    """Append a stream to a partitioned table; process what is available, then stop.
+
+    Each micro-batch is grouped by output partition first, so a partition gets one file
+    per micro-batch instead of one per task.
+    """
     query = (
-        rows.writeStream.format(sinks.DEFAULT_FORMAT)
+        rows.repartition(*by).writeStream.format(sinks.DEFAULT_FORMAT)
         .outputMode("append")
         .partitionBy(*by)
         .option("checkpointLocation", checkpoint)
@@ -97,8 +101,7 @@ def stream_dedup_messages(spark: SparkSession, root: str, target: str | None = N
     """Emit each row_key the first time it is seen, however late a copy arrives."""
     target, checkpoint = _locations(spark, target, "stream_messages_dedup", checkpoint)
     rows = message_stream(spark, root).select(*MESSAGE_COLUMNS).dropDuplicates(["row_key"])
-    # State is keyed by row_key; regroup by output partition so each task writes few files.
-    append_stream(rows.repartition(*PARTITION_COLUMNS), target, checkpoint, PARTITION_COLUMNS)
+    append_stream(rows, target, checkpoint, PARTITION_COLUMNS)
     return spark.table(target).select(*MESSAGE_COLUMNS)
 
 
