@@ -208,3 +208,87 @@ def lookup_keyword(df: DataFrame, column: str, dictionary: DataFrame) -> DataFra
     dict_side = dictionary.select(F.col("keyword").alias("_lookup_key"), F.col("canonical"))
     joined = probe.join(dict_side, "_lookup_key", "left").drop("_lookup_key")
     return joined.withColumn("found", F.col("canonical").isNotNull())
+
+
+def replaced_from_hits(text: Column, hits: Column) -> Column:
+    """Text with each hit of ``hits`` (sorted, non-overlapping) replaced by its canonical name."""
+    folded = F.aggregate(
+        hits,
+        F.struct(F.lit(0).alias("pos"), F.lit("").alias("out")),
+        lambda acc, h: F.struct(
+            h["end_pos"].alias("pos"),
+            F.concat(acc["out"], F.substring(text, acc["pos"] + 1, h["start_pos"] - acc["pos"]), h["canonical"]).alias("out"),
+        ),
+    )
+    return F.concat(folded["out"], F.substr(text, folded["pos"] + 1))
+
+
+def joined_hits(messages: DataFrame, text: str, dictionary: DataFrame, key: str = "row_key") -> DataFrame:
+    """The same hits as ``CompiledDictionary.hits``, for dictionaries of any size.
+
+    For every distinct keyword length, the substrings of that length that start and end at
+    a word boundary are candidates; they are equi-joined with the dictionary (Spark picks a
+    broadcast or a shuffle join by size), and each message's hits are folded left to right:
+    at each start the longest hit wins and the scan resumes after it. Returns ``key`` and
+    ``hits``, an array of ``struct(start_pos, end_pos, matched, canonical)`` (messages
+    without hits are left out). Case is ignored by lower-casing both sides; a text whose
+    lower-case form changes length is matched on its lower-case characters.
+    """
+    lengths = [r["n"] for r in dictionary.select(F.length("keyword").alias("n")).distinct().collect() if r["n"]]
+    if not lengths:
+        return messages.limit(0).select(key, F.array().cast(
+            "array<struct<start_pos:int,end_pos:int,matched:string,canonical:string>>").alias("hits"))
+    t = F.col(text)
+    word = f"[{WORD_CHARS}]"
+    starts = messages.select(key, text, F.lower(t).alias("_low")).filter(F.length(t) > 0).select(
+        key,
+        text,
+        "_low",
+        F.explode(
+            F.filter(
+                F.sequence(F.lit(1), F.length(t)),
+                lambda i: (i == 1) | ~F.substring(t, i - 1, 1).rlike(word),
+            )
+        ).alias("_i"),
+    )
+    cands = starts.select(key, text, "_low", "_i", F.explode(F.array(*[F.lit(n) for n in sorted(lengths)])).alias("_n"))
+    end = F.col("_i") + F.col("_n")
+    cands = cands.filter(
+        (end - 1 <= F.length(t)) & ((end - 1 == F.length(t)) | ~F.substring(t, end, 1).rlike(word))
+    ).select(
+        key,
+        (F.col("_i") - 1).cast("int").alias("start_pos"),
+        (end - 1).cast("int").alias("end_pos"),
+        F.substring(t, F.col("_i"), F.col("_n")).alias("matched"),
+        F.substring(F.col("_low"), F.col("_i"), F.col("_n")).alias("keyword"),
+    )
+    found = cands.join(dictionary.select("keyword", "canonical"), "keyword")
+    grouped = found.groupBy(key).agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct(
+                    F.col("start_pos").alias("s"),
+                    (-F.col("end_pos")).alias("neg_end"),
+                    F.col("end_pos").alias("e"),
+                    F.col("matched").alias("m"),
+                    F.col("canonical").alias("c"),
+                )
+            )
+        ).alias("_c")
+    )
+    picked = F.aggregate(
+        "_c",
+        F.struct(F.lit(0).alias("end"), F.slice("_c", 1, 0).alias("keep")),
+        lambda acc, x: F.when(
+            x["s"] >= acc["end"], F.struct(x["e"].alias("end"), F.array_append(acc["keep"], x).alias("keep"))
+        ).otherwise(acc),
+    )["keep"]
+    return grouped.select(
+        key,
+        F.transform(
+            picked,
+            lambda x: F.struct(
+                x["s"].alias("start_pos"), x["e"].alias("end_pos"), x["m"].alias("matched"), x["c"].alias("canonical")
+            ),
+        ).alias("hits"),
+    )

@@ -42,10 +42,19 @@ def _messages(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
 
 
 def message_hits(spark: SparkSession, root: str, extra: list[str] | None = None) -> DataFrame:
-    """Distinct messages with their hit array ``hits``."""
-    compiled = kw.CompiledDictionary(dictionary(spark, root))
+    """Distinct messages with their hit array ``hits``.
+
+    A dictionary up to ``MAX_KEYWORDS`` is compiled into one pattern evaluated in the scan;
+    a larger one is matched by the candidate join (``joined_hits``).
+    """
+    d = dictionary(spark, root)
     msgs = _messages(spark, root, ["row_key", "msg"] + (extra or []))
-    return msgs.withColumn("hits", compiled.hits(F.col("msg")))
+    if d.limit(kw.MAX_KEYWORDS + 1).count() <= kw.MAX_KEYWORDS:
+        compiled = kw.CompiledDictionary(d)
+        return msgs.withColumn("hits", compiled.hits(F.col("msg")))
+    hits = kw.joined_hits(msgs, "msg", d)
+    empty = F.array().cast("array<struct<start_pos:int,end_pos:int,matched:string,canonical:string>>")
+    return msgs.join(hits, "row_key", "left").withColumn("hits", F.coalesce(F.col("hits"), empty))
 
 
 def extract_keywords(spark: SparkSession, root: str) -> DataFrame:
@@ -62,9 +71,13 @@ def keyword_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def replace_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Each message with every hit replaced by its canonical name."""
-    compiled = kw.CompiledDictionary(dictionary(spark, root))
-    msgs = _messages(spark, root, ["row_key", "msg"]).filter(F.col("msg").isNotNull())
-    return msgs.select("row_key", compiled.replaced(F.col("msg")).alias("replaced"))
+    d = dictionary(spark, root)
+    if d.limit(kw.MAX_KEYWORDS + 1).count() <= kw.MAX_KEYWORDS:
+        compiled = kw.CompiledDictionary(d)
+        msgs = _messages(spark, root, ["row_key", "msg"]).filter(F.col("msg").isNotNull())
+        return msgs.select("row_key", compiled.replaced(F.col("msg")).alias("replaced"))
+    rows = message_hits(spark, root).filter(F.col("msg").isNotNull())
+    return rows.select("row_key", kw.replaced_from_hits(F.col("msg"), F.col("hits")).alias("replaced"))
 
 
 def keyword_frequency(spark: SparkSession, root: str) -> DataFrame:

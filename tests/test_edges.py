@@ -273,3 +273,10 @@ def test_read_rules_from_tab_separated_file(spark, scratch):
     rules = R.read_rules(spark, path, "entity")
     pack = R.load_entity_rules(spark, rules)
     assert [r.rule_id for r in pack] == ["E1"] and pack[0].capture == "ID:(\\w+)"
+
+
+def test_replaced_from_hits_matches_regex_rewrite(spark):
+    d = compiled(spark, {"red": "Crimson", "星河": "X"})
+    df = spark.createDataFrame([("A RED car, Bred 星河!",), ("none",), ("",)], "msg string")
+    out = df.select(d.replaced(F.col("msg")).alias("a"), K.replaced_from_hits(F.col("msg"), d.hits(F.col("msg"))).alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in out) and out[0]["a"] == "A Crimson car, Bred X!"

@@ -122,3 +122,19 @@ def test_sender_rule_profile_agrees_with_jobs(spark, root, messages):
     assert sum(r["messages"] for r in prof.values()) == len({m["row_key"] for m in messages})
     assert all(max(r["labelled"], r["with_entity"], r["with_behavior"]) <= r["messages"] for r in prof.values())
 
+
+
+def test_joined_hits_equal_compiled_hits(spark, root):
+    from pyspark.sql import functions as F
+
+    from tagloom.operators import keywords as K
+
+    d = keywords.dictionary(spark, root)
+    msgs = keywords._messages(spark, root, ["row_key", "msg"])
+    compiled = K.CompiledDictionary(d)
+    regex_path = {
+        r["row_key"]: [tuple(h) for h in r["hits"]]
+        for r in msgs.select("row_key", compiled.hits(F.col("msg")).alias("hits")).filter(F.size("hits") > 0).collect()
+    }
+    join_path = {r["row_key"]: [tuple(h) for h in r["hits"]] for r in K.joined_hits(msgs, "msg", d).collect()}
+    assert join_path == regex_path
