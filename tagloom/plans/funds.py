@@ -269,7 +269,8 @@ def approx_region_reach(spark: SparkSession, root: str, lg_k: int = 14) -> DataF
 
 
 
-# DuckDB reference SQL for the default period; views carry the table names.
+# SQL (DuckDB dialect) stating each result for the default period, compared with the
+# queries in the tests; views carry the table names.
 _FUND_BASE_SQL = """
 WITH a AS (SELECT DISTINCT area_name, parent_area_name, level FROM areas),
 h AS (

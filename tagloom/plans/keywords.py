@@ -102,7 +102,7 @@ def fuzzy_keywords(spark: SparkSession, root: str, max_cost: int = 1) -> DataFra
     return fuzzy_hits(msgs, "msg", dictionary(spark, root), max_cost)
 
 
-# DuckDB reference SQL.
+# SQL (DuckDB dialect) stating each result, compared with the queries in the tests.
 BUILD_DICTIONARY_SQL = """
 WITH t AS (SELECT line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS s FROM keyword_lines),
 p AS (

@@ -176,7 +176,7 @@ def cohort_label_profile(spark: SparkSession, root: str, batch: str = DEFAULT_CO
     return labels.groupBy("label").agg(F.count(F.lit(1)).alias("data_cnt"), F.count_distinct("mobile_id").alias("mobile_id_cnt"))
 
 
-# DuckDB reference SQL.
+# SQL (DuckDB dialect) stating each result, compared with the queries in the tests.
 LATE_ARRIVAL_PROFILE_SQL = """
 WITH x AS (
   SELECT row_key, mobile_id,

@@ -200,7 +200,8 @@ def change_activity_monthly(spark: SparkSession, root: str, as_of: str = DEFAULT
     )
 
 
-# DuckDB reference SQL for the default as_of (2021-12-31) and code province.
+# SQL (DuckDB dialect) stating each result for the default as_of (2021-12-31) and code
+# province, compared with the queries in the tests.
 def _dashboard_sql(table: str, id_col: str, companies: bool) -> str:
     code = r"\([0-9]+\)" if companies else r"\([0-9]*\)"
     capital = (

@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as DuckDB over the same tables."""
+"""Each query with result SQL gives the same rows as DuckDB running that SQL over the same tables."""
 
 import pytest
 
