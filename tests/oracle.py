@@ -1,4 +1,4 @@
-"""Helpers comparing Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Helpers comparing Spark results with result SQL run by DuckDB over the same Parquet tables."""
 
 import math
 import os

@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, data_dir, which, query, sql):
+def test_query_matches_result_sql(spark, data_dir, which, query, sql):
     root = f"{data_dir}/{which}"
     df = query(spark, root)
     cols = df.columns
