@@ -12,8 +12,37 @@ from tagloom.functions.regex import to_java
 WORD_CHARS = "A-Za-z0-9_"
 
 
+# Characters that make a pattern more than a plain literal.
+_REGEX_META = set("\\.^$*+?()[]{}|")
+
+
+def literal_alternatives(pattern: str, caseless: bool = False) -> list[str] | None:
+    """The literals of a pattern that is a plain literal or an alternation of literals.
+
+    Such a pattern matches exactly when the text contains one of them, so it can be tested
+    with a byte search instead of the regex engine. ``None`` for any other pattern, and for
+    a case-blind pattern holding characters that have case variants.
+    """
+    parts = pattern.split("|")
+    for part in parts:
+        if any(c in _REGEX_META for c in part):
+            return None
+        if caseless and any(c.lower() != c or c.upper() != c for c in part):
+            return None
+    return parts
+
+
 def found(text: Column, pattern: str, caseless: bool = False) -> Column:
     """Pattern searched anywhere in the text; NULL text never matches."""
+    if pattern == ".":
+        # Any character but a newline: decided by the first character unless it is one.
+        first = F.substring(text, 1, 1)
+        quick = (F.length(text) > 0) & ((first != F.lit("\n")) | text.rlike(to_java(pattern, caseless)))
+        return F.coalesce(quick, F.lit(False))
+    literals = literal_alternatives(pattern, caseless)
+    if literals is not None:
+        hit = reduce(lambda a, b: a | b, [text.contains(lit) for lit in literals])
+        return F.coalesce(hit, F.lit(False))
     return F.coalesce(text.rlike(to_java(pattern, caseless)), F.lit(False))
 
 

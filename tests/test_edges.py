@@ -280,3 +280,18 @@ def test_replaced_from_hits_matches_regex_rewrite(spark):
     df = spark.createDataFrame([("A RED car, Bred 星河!",), ("none",), ("",)], "msg string")
     out = df.select(d.replaced(F.col("msg")).alias("a"), K.replaced_from_hits(F.col("msg"), d.hits(F.col("msg"))).alias("b")).collect()
     assert all(r["a"] == r["b"] for r in out) and out[0]["a"] == "A Crimson car, Bred X!"
+
+
+def test_literal_patterns_match_like_regex(spark):
+    from tagloom.operators.patterns import found, literal_alternatives
+
+    assert literal_alternatives("公积金|贷款") == ["公积金", "贷款"]
+    assert literal_alternatives("罚款\\d+元") is None
+    assert literal_alternatives("lumo", caseless=True) is None
+    assert literal_alternatives("星河", caseless=True) == ["星河"]
+    texts = [("公积金",), ("x",), ("",), (None,), ("\n",), ("\nA",), ("转发",)]
+    df = spark.createDataFrame(texts, "t string")
+    for pattern in ["公积金|贷款", ".", "|转发", "转发"]:
+        fast = [r[0] for r in df.select(found(F.col("t"), pattern)).collect()]
+        slow = [r[0] for r in df.select(F.coalesce(F.col("t").rlike("(?dU)" + pattern), F.lit(False))).collect()]
+        assert fast == slow, pattern
