@@ -61,7 +61,11 @@ def check_java(spark, patterns: list[tuple[str, str, str]]) -> None:
     """
     if not patterns:
         return
-    key = (spark.sparkContext.applicationId, tuple(p for _, _, p in patterns))
+    try:
+        app = spark.sparkContext.applicationId
+    except Exception:
+        app = spark.conf.get("spark.app.id", "")
+    key = (app, tuple(p for _, _, p in patterns))
     if key in _CHECKED:
         return
     from pyspark.sql import functions as F

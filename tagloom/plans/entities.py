@@ -197,3 +197,13 @@ def migrate_table(spark: SparkSession, root: str, source: str | None = None, tar
     retired = f"{source}_retired_{sinks.run_id()}"
     spark.sql(f"ALTER TABLE {sinks.quote_name(source)} RENAME TO {sinks.quote_name(retired)}")
     return spark.table(target).select(*(META + ["virtual_id", "virtual_id_type", "is_owner", "scene", "the_date", "file_no"]))
+
+
+def entity_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and entity type: extracted rows, distinct entities and distinct people."""
+    rows = entity_rows(spark, root)
+    return rows.groupBy("the_date", "entity_type").agg(
+        F.count(F.lit(1)).alias("data_cnt"),
+        F.count_distinct("entity").alias("entities"),
+        F.count_distinct("mobile_id").alias("mobile_id_cnt"),
+    )

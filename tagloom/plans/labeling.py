@@ -188,3 +188,21 @@ def approx_label_reach(spark: SparkSession, root: str, lg_k: int = 14) -> DataFr
         F.sum("n").alias("data_cnt"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("people_est"),
     )
+
+
+def label_top_senders(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Per label, the cleaned senders with most labelled rows (ties: sender ascending).
+
+    Shows which senders a rule actually catches. Counts are aggregated before ranking, so
+    the ranking window sees one row per (label, sender).
+    """
+    from pyspark.sql import Window
+
+    rows = _explode_labels(label_rows(spark, root))
+    counts = rows.groupBy("label", "app_name").agg(
+        F.count(F.lit(1)).alias("data_cnt"), F.count_distinct("mobile_id").alias("mobile_id_cnt")
+    )
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.col("data_cnt").desc(), F.col("app_name").asc_nulls_last()))
+    return counts.withColumn("rank", rank).filter(F.col("rank") <= top).select(
+        "label", "rank", "app_name", "data_cnt", "mobile_id_cnt"
+    )

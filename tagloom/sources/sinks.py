@@ -157,7 +157,12 @@ def shared_dir(spark: SparkSession) -> str:
     The folder named by ``spark.checkpoint.dir`` when set, else the session's warehouse
     (where its tables live, so it is shared by every executor).
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")

@@ -42,8 +42,13 @@ def spread(df: DataFrame) -> DataFrame:
     otherwise run on a few cores. A large input already has more splits than cores and is
     left as it is (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the layout to Spark.
+        return df
+    if splits < cores:
         return df.repartition(cores * 2)
     return df
 

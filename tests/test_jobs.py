@@ -176,3 +176,26 @@ def test_bio_tags_one_tag_per_character(spark, small_root):
 def test_stream_dedup_equals_batch(spark, small_root, name):
     cols = ["row_key", "msg", "the_date", "file_no"]
     assert multiset(streams.stream_dedup_messages(spark, small_root), cols) == multiset(messages.message_dedup(spark, small_root), cols)
+
+
+def test_label_top_senders_matches_model(spark, small_root):
+    rules = M.table(small_root, "label_rules")
+    counts = Counter()
+    for m in M.table(small_root, "messages"):
+        for label in M.label_set(M.none_if_nan(m["msg"]), rules):
+            counts[(label, M.none_if_nan(m["app_name"]))] += 1
+    rows = labeling.label_top_senders(spark, small_root, top=3).collect()
+    by_label = {}
+    for r in rows:
+        assert counts[(r["label"], r["app_name"])] == r["data_cnt"]
+        by_label.setdefault(r["label"], []).append(r)
+    for label, rs in by_label.items():
+        rs.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rs] == list(range(1, len(rs) + 1))
+        best = sorted((-c, "" if s is None else s) for (lab, s), c in counts.items() if lab == label)[: len(rs)]
+        assert [r["data_cnt"] for r in rs] == [-c for c, _ in best]
+
+
+def test_entity_daily_trend_totals(spark, small_root):
+    trend = entities.entity_daily_trend(spark, small_root).agg(F.sum("data_cnt")).first()[0]
+    assert trend == entities.entity_rows(spark, small_root).count()
