@@ -199,3 +199,12 @@ def test_label_top_senders_matches_model(spark, small_root):
 def test_entity_daily_trend_totals(spark, small_root):
     trend = entities.entity_daily_trend(spark, small_root).agg(F.sum("data_cnt")).first()[0]
     assert trend == entities.entity_rows(spark, small_root).count()
+
+
+def test_stream_entities_and_behaviors_equal_batch(spark, small_root):
+    from tagloom.plans import behavior
+
+    ent_cols = ["row_key", "entity", "entity_type", "is_owner", "scene", "the_date", "file_no"]
+    assert multiset(streams.stream_entities(spark, small_root), ent_cols) == multiset(entities.entity_rows(spark, small_root), ent_cols)
+    beh_cols = ["row_key", "behavior_type", "owner_identity", "the_date", "file_no"]
+    assert multiset(streams.stream_behaviors(spark, small_root), beh_cols) == multiset(behavior.behavior_rows(spark, small_root), beh_cols)
