@@ -87,6 +87,41 @@ def token_spans(df: DataFrame, text: str, max_tokens: int, min_len: int, max_len
     return spans.filter((F.length("matched") >= min_len) & (F.length("matched") <= max_len))
 
 
+def pieces(word: str, parts: int) -> list[str]:
+    """``word`` cut into ``parts`` consecutive pieces of near-equal length."""
+    step, extra = divmod(len(word), parts)
+    out, pos = [], 0
+    for i in range(parts):
+        size = step + (1 if i < extra else 0)
+        out.append(word[pos : pos + size])
+        pos += size
+    return [p for p in out if p]
+
+
+def seed_pattern(dictionary: DataFrame, max_cost: int, max_keywords: int = 20_000) -> str | None:
+    """A pattern every message holding a fuzzy hit must match (a necessary condition).
+
+    A string within ``b`` edits of a keyword contains one of the keyword's ``b + 1`` pieces
+    unchanged (each edit touches at most one piece). The pattern is the alternation of all
+    pieces, matched against the lower-cased text. ``None`` (no prefilter) for a dictionary
+    too large to compile.
+    """
+    from tagloom.operators.keywords import trie_pattern
+
+    rows = dictionary.select("keyword").limit(max_keywords + 1).collect()
+    if len(rows) > max_keywords:
+        return None
+    seeds = set()
+    for r in rows:
+        word = r["keyword"]
+        allowed = min(max_cost, max(0, (len(word) - 1) // 3))
+        seeds.update(pieces(word, allowed + 1))
+    seeds.discard("")
+    if not seeds:
+        return None
+    return "(?s)(?:" + trie_pattern(sorted(seeds)) + ")"
+
+
 def fuzzy_hits(messages: DataFrame, text: str, dictionary: DataFrame, max_cost: int = 1) -> DataFrame:
     """Non-overlapping fuzzy hits per message: row_key, offsets, matched, keyword, canonical, distance."""
     stats = dictionary.agg(
@@ -100,6 +135,9 @@ def fuzzy_hits(messages: DataFrame, text: str, dictionary: DataFrame, max_cost:
             F.lit("").alias("keyword"), F.lit("").alias("canonical"), F.lit(0).alias("distance"),
         )
     lo, hi, tok = max(1, stats["lo"] - max_cost), stats["hi"] + max_cost, stats["tok"] + max_cost
+    seeds = seed_pattern(dictionary, max_cost)
+    if seeds is not None:
+        messages = messages.filter(F.coalesce(F.lower(F.col(text)).rlike(seeds), F.lit(False)))
     spans = token_spans(messages, text, tok, lo, hi).withColumn("probe", F.lower("matched"))
     probes = spans.select("probe").distinct()
     probe_vars = probes.select("probe", F.explode(deletion_variants(F.col("probe"), max_cost)).alias("v"))

@@ -295,3 +295,19 @@ def test_literal_patterns_match_like_regex(spark):
         fast = [r[0] for r in df.select(found(F.col("t"), pattern)).collect()]
         slow = [r[0] for r in df.select(F.coalesce(F.col("t").rlike("(?dU)" + pattern), F.lit(False))).collect()]
         assert fast == slow, pattern
+
+
+def test_fuzzy_seed_pieces_cover_every_one_edit_variant():
+    import itertools
+
+    from tagloom.operators.fuzzy import pieces
+
+    word = "widget"
+    halves = pieces(word, 2)
+    assert "".join(halves) == word
+    alphabet = "wx"
+    variants = {word[:i] + word[i + 1 :] for i in range(len(word))}
+    variants |= {word[:i] + c + word[i + 1 :] for i in range(len(word)) for c in alphabet}
+    variants |= {word[:i] + c + word[i:] for i in range(len(word) + 1) for c in alphabet}
+    for v in itertools.chain(variants, [word]):
+        assert any(h in v for h in halves), v
