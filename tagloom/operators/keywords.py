@@ -127,7 +127,7 @@ def dictionary_pattern(keywords: list[str]) -> str | None:
 
 
 class CompiledDictionary:
-    """A dictionary collected once to the driver (size checked) and compiled to columns."""
+    """A dictionary collected once to the Spark driver (size checked) and compiled to columns."""
 
     def __init__(self, dictionary: DataFrame):
         rows = dictionary.select("keyword", "canonical").limit(MAX_KEYWORDS + 1).collect()

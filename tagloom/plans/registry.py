@@ -2,7 +2,7 @@
 
 The indicator snapshot reads the registry once: each row emits its (block, indicator)
 pairs through one generator, and a single aggregation counts distinct entities per pair.
-Feeds are top-k queries, planned as a per-partition top-k merged on the driver side of one
+Feeds are top-k queries, planned as a per-partition top-k merged on the Spark driver side of one
 stage (``TakeOrderedAndProject``), so no full sort runs.
 """
 

@@ -1,6 +1,6 @@
 """Rule packs: label, class and entity rules.
 
-A rule pack is configuration, not data: it is read once, checked, and compiled on the
+A rule pack is configuration, not data: it is read once, checked, and compiled on the Spark
 driver into native Column expressions (see ``tagloom.operators``). Its size is bounded by
 ``MAX_RULES``; the compiled plan grows with the number of rules, never with the messages.
 
