@@ -339,3 +339,11 @@ WHERE regexp_matches(the_date, '2021')
        OR coalesce(regexp_matches(suspected_app_name, '省直'), false)
        OR coalesce(regexp_matches(funds_center, '省直'), false))
 """
+FUND_FILL_RATES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT topic, '{field}' AS field, count(*) AS row_cnt, count({field}) AS filled,
+       count_if(length(regexp_replace({field}, '^\\s+|\\s+$', '', 'g')) > 0) AS nonblank,
+       count({field}) / count(*) AS fill_rate
+FROM fund_events WHERE regexp_matches(the_date, '2021') AND topic = '{topic}' GROUP BY topic"""
+    for topic, fields in TOPIC_FIELDS.items()
+    for field in fields
+)
