@@ -347,3 +347,21 @@ FROM fund_events WHERE regexp_matches(the_date, '2021') AND topic = '{topic}' GR
     for topic, fields in TOPIC_FIELDS.items()
     for field in fields
 )
+_CITY_SQL = """
+, cc AS (
+  SELECT substr(city, 1, 2) AS key, min(province) AS province, min(city) AS city FROM h
+  GROUP BY 1
+  HAVING count(DISTINCT province) = 1 AND count(DISTINCT city) = 1 AND substr(city, 1, 2) <> '省直')
+"""
+REACH_BY_PROVINCE_CITY_SQL = _FUND_BASE_SQL + _CITY_SQL + """
+SELECT cc.province, cc.city, count(*) AS data_cnt, count(DISTINCT b.mobile_id) AS mobile_id_cnt
+FROM b JOIN cc ON b.city_name = cc.key GROUP BY 1, 2
+"""
+REACH_BY_RESOLUTION_SQL = _FUND_BASE_SQL + """
+, u AS (
+  SELECT b.*, CASE WHEN province_name IN (SELECT key FROM pf) THEN 'province_only' ELSE 'none' END AS tier
+  FROM b WHERE city_name IS NULL OR city_name NOT IN (SELECT key FROM ck))
+SELECT tier, act_type, count(*) AS data_cnt, count(DISTINCT mobile_id) AS mobile_id_cnt FROM u GROUP BY 1, 2
+UNION ALL
+SELECT tier, NULL, count(*), count(DISTINCT mobile_id) FROM u GROUP BY 1
+"""

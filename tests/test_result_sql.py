@@ -15,6 +15,8 @@ CASES = [
     (funds.reach_unknown_region, funds.REACH_UNKNOWN_REGION_SQL),
     (funds.reach_of_segment, funds.REACH_OF_SEGMENT_SQL),
     (funds.fund_fill_rates, funds.FUND_FILL_RATES_SQL),
+    (funds.reach_by_province_city, funds.REACH_BY_PROVINCE_CITY_SQL),
+    (funds.reach_by_resolution, funds.REACH_BY_RESOLUTION_SQL),
     (registry.company_dashboard_job, registry.COMPANY_DASHBOARD_SQL),
     (registry.trader_dashboard_job, registry.TRADER_DASHBOARD_SQL),
     (registry.distinct_values, registry.DISTINCT_VALUES_SQL),
