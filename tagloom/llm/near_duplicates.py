@@ -34,6 +34,8 @@ BANDS, PERMUTATIONS_PER_BAND = 28, 3
 CHUNK = 1 << 16
 #: Shingle sets a task keeps while it compares pairs.
 KEPT_SETS = 256
+#: 64-bit words of a parity sketch.
+SKETCH = 16
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -88,10 +90,21 @@ def _signed(batches, size: int):
         )
 
 
+def parity_sketch(found: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of the set's hashes fall on them.
+
+    Between two sets' sketches, at most as many bits differ as there are shingles in only one set.
+    """
+    odd = np.bincount((found % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _listed(batches, size: int):
     for batch in batches:
-        found = [shingles(text, size).view(np.int64) for text in column_values(batch, "text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+        found = [shingles(text, size) for text in column_values(batch, "text")]
+        hashes, sketches = [f.view(np.int64) for f in found], [parity_sketch(f) for f in found]
+        columns = [batch.column("doc_id"), pa.array(hashes, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shingles", "sketch"])
 
 
 def _linked(batches, size: int, percent: int):
@@ -128,20 +141,21 @@ def sharing_rare_shingles(apart: DataFrame, texts: DataFrame, size: int, percent
     """Every pair (a, b) of the given texts that may be similar enough and has different labels.
 
     With one order over all shingles, two sets that reach the threshold always share one of
-    their first ``n - ceil(n * percent / 100) + 1``. The rarest shingles come first, and
-    a set's shingles that no other has count against it, so the many variants of one text
-    don't all meet in pairs.
+    their first ``n - ceil(n * percent / 100) + 1``; the rarest shingles come first. Two sets
+    whose parity sketches differ in more bits than the threshold allows shingles are passed over
+    in the join, so the many variants of one text don't all meet in pairs.
     """
-    listed = written(only(texts, apart).mapInArrow(partial(_listed, size=size), "doc_id long, shingles array<long>"), "shingles")
+    listed = written(only(texts, apart).mapInArrow(partial(_listed, size=size), "doc_id long, shingles array<long>, sketch array<long>"), "shingles")
     each = listed.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     ranked = each.join(each.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle").groupBy("doc_id", "n")
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("texts", "shingle"))), F.lit(1), F.expr(f"int(n - ceil(n * {percent} / 100) + 1)"))
-    shared = F.count_if(F.col("texts") > 1).alias("shared")
-    first = ranked.agg(rarest.alias("first"), shared).select("doc_id", "n", "shared", F.explode("first").alias("first")).filter("first.texts > 1")
-    first = written(first.join(apart, "doc_id").select("doc_id", "n", "shared", "label", "first.shingle"), "rare")
+    first = ranked.agg(rarest.alias("first")).select("doc_id", "n", F.explode("first").alias("first")).filter("first.texts > 1")
+    sketches = listed.select("doc_id", *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH)))
+    first = written(first.join(apart, "doc_id").join(sketches, "doc_id").select("n", "label", "first.shingle", *sketches.columns), "rare")
     one, two = first.alias("one"), first.alias("two")
-    near = one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.doc_id") < F.col("two.doc_id")))
-    near = near.filter(f"one.label <> two.label and {100 + percent} * least(one.shared, two.shared) >= {percent} * (one.n + two.n)")
+    differ = " + ".join(f"bit_count(one.s{i} ^ two.s{i})" for i in range(SKETCH))
+    allowed = f"one.n + two.n - 2 * ceil({percent} * (one.n + two.n) / {100 + percent})"
+    near = one.join(two, F.expr(f"one.shingle = two.shingle and one.doc_id < two.doc_id and one.label <> two.label and {differ} <= {allowed}"))
     return near.select(F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b")).distinct()
 
 
