@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.text import Subwords, column_values
+from tagloom.llm.text import column_values, shared_subwords
 
 TIERS = (1024, 512, 256, 128)
 END_ID = b"\0\0\0\0"
@@ -113,7 +113,7 @@ def balanced(windows: Iterator[list[Piece]]) -> Iterator[tuple[int, list[Piece]]
 
 
 def _packed(batches, tiers: tuple[int, ...], vocabulary: str | None):
-    subwords, pool, longest = Subwords(vocabulary), Pool(tiers), tiers[0]
+    subwords, pool, longest = shared_subwords(vocabulary), Pool(tiers), tiers[0]
     task = TaskContext.get().partitionId() << 40
 
     def windows():

@@ -13,6 +13,7 @@ import re
 import sys
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import tiktoken
@@ -22,8 +23,8 @@ import xxhash
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space between two white-space characters, or before the end: the only spaces at which text can't be cut.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-#: Encoded pieces one task keeps.
-CACHED_PIECES = 500_000
+#: Encoded pieces one Python process keeps.
+CACHED_PIECES = 1_000_000
 
 
 def words(text: str | None, lower: bool = False) -> list[bytes]:
@@ -75,6 +76,12 @@ class Subwords(dict):
         return self.plain(first) + b"".join(map(self.__getitem__, rest))
 
 
+@cache
+def shared_subwords(path: str | None = None) -> Subwords:
+    """The process's encoder for a vocabulary, so that its cache outlives a task."""
+    return Subwords(path)
+
+
 def column_values(batch, name: str) -> Iterator:
     """The Python values of an Arrow column, one at a time."""
     return (value.as_py() for value in batch.column(name))
