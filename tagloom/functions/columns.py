@@ -54,14 +54,18 @@ def as_decimal(text: Column) -> Column:
 
 
 def amount_bucket(amount_text: Column, width: int = 10000) -> Column:
-    """``floor(amount / width)`` for numeric text; NULL otherwise."""
-    return F.floor(as_decimal(amount_text) / F.lit(width)).cast("long")
+    """``floor(amount / width)`` for numeric text; NULL otherwise.
+
+    The amount is floored before the division, which would round its last digits.
+    """
+    return F.floor(F.floor(as_decimal(amount_text)) / F.lit(width)).cast("long")
 
 
 def amount_bucket_truncated(amount_text: Column, width: int = 10000) -> Column:
     """``amount / width`` truncated toward zero, as the profiling checks do."""
-    q = as_decimal(amount_text) / F.lit(width)
-    return F.when(q >= 0, F.floor(q)).otherwise(F.ceil(q)).cast("long")
+    amount = as_decimal(amount_text)
+    below, above = F.floor(F.floor(amount) / F.lit(width)), F.ceil(F.ceil(amount) / F.lit(width))
+    return F.when(amount >= 0, below).otherwise(above).cast("long")
 
 
 def strip_codes(text: Column, empty_parens: bool = False) -> Column:

@@ -14,16 +14,12 @@ from pyspark.sql import functions as F
 from tagloom.operators.patterns import WORD_CHARS, all_found, java_quote, once, sender_gate
 from tagloom.sources.rules import ClassRule, sender_mode
 
-MAX_ALLOW_LIST = 50_000
-
 
 def allow_list_pattern(names: list[str]) -> str | None:
     """Java pattern: any name, ASCII case ignored, with no word character touching it."""
     names = sorted(set(n for n in names if n), key=lambda s: (-len(s), s))
     if not names:
         return None
-    if len(names) > MAX_ALLOW_LIST:
-        raise ValueError(f"allow-list has {len(names)} names, more than {MAX_ALLOW_LIST}")
     body = "|".join(java_quote(n) for n in names)
     return f"(?i)(?<![{WORD_CHARS}])(?:{body})(?![{WORD_CHARS}])"
 

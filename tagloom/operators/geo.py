@@ -56,8 +56,8 @@ def city_keys(hierarchy: DataFrame) -> DataFrame:
     per_key = keyed.groupBy("key").agg(
         F.count_distinct("province").alias("n_prov"),
         F.count_distinct("city").alias("n_city"),
-        F.first("province").alias("province"),
-        F.first("city").alias("city"),
+        F.max("province").alias("province"),
+        F.max("city").alias("city"),
     )
     kept = per_key.filter((F.col("n_prov") == 1) & (F.col("key") != PROVINCE_DIRECT_KEY))
     return kept.select(
@@ -82,11 +82,8 @@ def province_prefixes(areas: DataFrame) -> list[str]:
         .select(F.substring("area_name", 1, 2).alias("k"))
         .filter(F.length("k") > 0)
         .distinct()
-        .limit(MAX_BROADCAST_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_BROADCAST_ROWS:
-        raise ValueError("too many provinces to compile into a pattern")
     return sorted(r["k"] for r in rows)
 
 

@@ -14,13 +14,16 @@ Matching ignores case on the original text, so offsets and matched text refer to
 
 from __future__ import annotations
 
+import sys
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.patterns import WORD_CHARS
 
-# The compiled pattern and canonical map travel inside the plan; past this many keywords a
-# dictionary is too large for that and must be split by the caller.
+# The compiled pattern and canonical map travel inside the plan; past this many keywords jobs
+# match by a join instead, with the same hits.
 MAX_KEYWORDS = 20_000
 
 _WS = r"(?U)^\s+|\s+$"
@@ -93,10 +96,21 @@ def clean_names(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.select(name.alias("name")).filter(F.length("name") > 0).distinct()
 
 
+@cache
+def _upper_forms() -> dict[str, str]:
+    """For each lower-case character, the other characters that lower-case to it."""
+    forms: dict[str, str] = {}
+    for ch in map(chr, range(sys.maxunicode + 1)):
+        if ch.lower() != ch and len(ch.lower()) == 1:
+            forms[ch.lower()] = forms.get(ch.lower(), "") + ch
+    return forms
+
+
 def _quote_char(ch: str) -> str:
     if ch.isascii() and not ch.isalnum():
         return "\\" + ch
-    return ch
+    others = _upper_forms().get(ch)
+    return f"[{ch}{others}]" if others else ch
 
 
 def trie_pattern(keywords: list[str]) -> str:
@@ -123,16 +137,14 @@ def dictionary_pattern(keywords: list[str]) -> str | None:
     words = sorted(set(k for k in keywords if k))
     if not words:
         return None
-    return f"(?iu)(?<![{WORD_CHARS}])(?:{trie_pattern(words)})(?![{WORD_CHARS}])"
+    return f"(?<![{WORD_CHARS}])(?:{trie_pattern(words)})(?![{WORD_CHARS}])"
 
 
 class CompiledDictionary:
-    """A dictionary collected once to the Spark driver (size checked) and compiled to columns."""
+    """A dictionary collected once to the Spark driver and compiled to columns."""
 
     def __init__(self, dictionary: DataFrame):
-        rows = dictionary.select("keyword", "canonical").limit(MAX_KEYWORDS + 1).collect()
-        if len(rows) > MAX_KEYWORDS:
-            raise ValueError(f"dictionary has more than {MAX_KEYWORDS} keywords")
+        rows = dictionary.select("keyword", "canonical").collect()
         self.entries = {r["keyword"]: r["canonical"] for r in rows}
         self.pattern = dictionary_pattern(list(self.entries))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators.classify import MAX_ALLOW_LIST, class_winner, classify_first
+from tagloom.operators.classify import class_winner, classify_first
 from tagloom.operators.entities import with_entity_flag
 from tagloom.operators.keywords import clean_names
 from tagloom.operators.labels import label_set
@@ -29,7 +29,7 @@ def class_pack(spark: SparkSession, root: str) -> list[ClassRule]:
 
 
 def allow_list(spark: SparkSession, root: str) -> list[str]:
-    names = clean_names(read_table(spark, root, "keyword_lines")).limit(MAX_ALLOW_LIST + 1).collect()
+    names = clean_names(read_table(spark, root, "keyword_lines")).collect()
     return [r["name"] for r in names]
 
 

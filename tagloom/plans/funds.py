@@ -101,10 +101,10 @@ def fund_region_base(spark: SparkSession, root: str, period: str = DEFAULT_PERIO
 
 
 def fund_coverage_job(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD, database: str | None = None) -> DataFrame:
-    """Writes the dimension, region base and report base tables; returns the report base.
+    """Writes the dimension, region base and report base, and every reach report from that base.
 
-    The reports of the coverage run are produced from this materialised table by
-    ``coverage_reports``.
+    Each report is a table of the database under its name in ``coverage_reports``. Returns the
+    report base.
     """
     db = database or sinks.run_database(spark)
     fund_region_base(spark, root, period, db)
@@ -113,7 +113,10 @@ def fund_coverage_job(spark: SparkSession, root: str, period: str = DEFAULT_PERI
         "row_key", "mobile_id", "city_name", "province_name",
         act_type(F.col("msg"), F.col("tag")).alias("act_type"), party(F.col("msg")).alias("type"),
     )
-    return sinks.overwrite_table(base, f"{db}.fund_report_base").select(*BASE_COLUMNS)
+    written = sinks.overwrite_table(base, f"{db}.fund_report_base")
+    for name, report in coverage_reports(spark, root, written).items():
+        sinks.overwrite_table(report, f"{db}.{name}")
+    return written.select(*BASE_COLUMNS)
 
 
 def coverage_reports(spark: SparkSession, root: str, base: DataFrame) -> dict[str, DataFrame]:

@@ -11,14 +11,14 @@ so a hot owner costs one edge per handle, not one per message.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.plans.entities import OWNED, entity_rows
 from tagloom.sources import sinks
 
-MAX_ROUNDS = 1000
-
 
 def owned_edges(spark: SparkSession, root: str) -> DataFrame:
     rows = entity_rows(spark, root).filter((F.col("is_owner") == OWNED) & F.col("mobile_id").isNotNull())
@@ -34,7 +34,7 @@ def components(edges: DataFrame, database: str) -> DataFrame:
     labels = e.select("mobile_id").distinct().withColumn("label", F.col("mobile_id"))
     current = f"{database}.identity_labels_0"
     sinks.overwrite_table(labels, current)
-    for i in range(1, MAX_ROUNDS + 1):
+    for i in count(1):
         old = spark.table(current)
         handle_label = e.join(old, "mobile_id").groupBy("entity_type", "entity").agg(F.min("label").alias("hl"))
         new = e.join(handle_label, ["entity_type", "entity"]).groupBy("mobile_id").agg(F.min("hl").alias("label"))
@@ -53,8 +53,6 @@ def components(edges: DataFrame, database: str) -> DataFrame:
         current = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels did not settle in {MAX_ROUNDS} rounds")
     return spark.table(current).select("mobile_id", F.col("label").alias("component_id"))
 
 

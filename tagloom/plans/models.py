@@ -47,12 +47,12 @@ def _affixes(train: DataFrame) -> DataFrame:
     return pre.unionByName(suf).groupBy("kind", "affix").count().filter(F.col("count") >= MIN_AFFIX_SUPPORT)
 
 
-def _predict(raws: DataFrame, names: DataFrame, affixes: DataFrame) -> DataFrame:
+def _predict(raws: DataFrame, names: DataFrame, affixes: DataFrame, usual: str | None) -> DataFrame:
     """Predicted cleaned name per raw sender.
 
     The cleaned raw name, then the name without a learned suffix, without a learned prefix,
     and without both, are looked up in that order; the first known one wins. A name never
-    seen falls back to the cleaned raw name without its suffix.
+    seen falls back to the cleaned raw name without its suffix, and an empty one to ``usual``.
     """
     from tagloom.operators.patterns import java_quote
 
@@ -78,7 +78,7 @@ def _predict(raws: DataFrame, names: DataFrame, affixes: DataFrame) -> DataFrame
         staged = staged.join(k, F.col(f"c{i}") == F.col(f"k{i}"), "left")
         lookups.append(F.col(f"l{i}"))
     pred = F.coalesce(*lookups, F.col("c1"))
-    return staged.select("raw", F.when(F.length(pred) > 0, pred).otherwise(F.col("raw")).alias("predicted"))
+    return staged.select("raw", F.when(F.length(pred) > 0, pred).otherwise(F.lit(usual)).alias("predicted"))
 
 
 def sender_name_model(spark: SparkSession, root: str, seed: int = 17, database: str | None = None) -> DataFrame:
@@ -96,13 +96,15 @@ def sender_name_model(spark: SparkSession, root: str, seed: int = 17, database:
     sinks.overwrite_table(names, f"{db}.sender_model_names")
     sinks.overwrite_table(affixes, f"{db}.sender_model_affixes")
     names_t, affixes_t = spark.table(f"{db}.sender_model_names"), spark.table(f"{db}.sender_model_affixes")
-    scored = _predict(test.select("raw", "label"), names_t, affixes_t).join(test.select("raw", "label"), "raw")
+    most = train.groupBy("label").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "label").first()
+    usual = most["label"] if most else None
+    scored = _predict(test.select("raw", "label"), names_t, affixes_t, usual).join(test.select("raw", "label"), "raw")
     accuracy = scored.agg(F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"), F.count(F.lit(1)).alias("held_out"))
     sinks.overwrite_table(accuracy, f"{db}.sender_model_accuracy")
     has_name = msgs.filter(F.length("app_name") > 0).select(F.col("suspected_app_name").alias("raw")).distinct()
     blank = msgs.filter(F.col("suspected_app_name").isNotNull()).select(F.col("suspected_app_name").alias("raw")).distinct()
     targets = blank.join(has_name, "raw", "left_anti")
-    predicted = _predict(targets, names_t, affixes_t)
+    predicted = _predict(targets, names_t, affixes_t, usual)
     return predicted.select(F.col("raw").alias("suspected_app_name"), "predicted")
 
 

@@ -1,8 +1,8 @@
 """Rule packs: label, class and entity rules.
 
 A rule pack is configuration, not data: it is read once, checked, and compiled on the Spark
-driver into native Column expressions (see ``tagloom.operators``). Its size is bounded by
-``MAX_RULES``; the compiled plan grows with the number of rules, never with the messages.
+driver into native Column expressions (see ``tagloom.operators``). The compiled plan grows with
+the number of rules, never with the messages.
 
 Rules keep their file order as ``id`` (the priority for first-match packs); only active
 rules (``is_active == 1``) are kept.
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import regex
 
-MAX_RULES = 5000
-
 # The sender value that asks for an allow-list hit in the raw sender instead of a pattern.
 ALLOW_LIST_SENDER = "white_name_list"
 # A sender made only of these characters is compared for equality, not searched.
@@ -102,10 +100,7 @@ def _veto(value: str | None) -> str | None:
 
 def _active_rows(rules: DataFrame, columns: list[str]) -> list:
     active = rules.filter(F.col("is_active") == 1).select(*columns).orderBy("id")
-    rows = active.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise RuleError(f"rule pack has more than {MAX_RULES} active rules")
-    return rows
+    return active.collect()
 
 
 def _check(spark: SparkSession, checks: list[tuple[str, str, str, int, bool]]) -> None:
@@ -157,6 +152,8 @@ def load_label_rules(spark: SparkSession, rules: DataFrame, check: bool = True)
     for rule in pack.level2:
         if rule.parent is None or rule.parent not in by_id:
             raise RuleError(f"rule {rule.rule_id}: parent {rule.parent!r} is missing or inactive")
+        if by_id[rule.parent].level not in (1, 2):
+            raise RuleError(f"rule {rule.rule_id}: parent {rule.parent!r} has level {by_id[rule.parent].level}, which is not evaluated")
     if check:
         checks = []
         for rule in pack.rules:

@@ -127,13 +127,34 @@ def replace_partitions(
     ``scope`` is a predicate over the partition columns. Partitions in scope that get no new
     row end up empty; partitions out of scope are untouched. Rows of ``df`` outside the
     scope are an error, since they would land in partitions nobody asked to replace.
+
+    The new rows are computed into a table of their own first, so a run that fails leaves the
+    old partitions as they were. Partitions with new rows are then overwritten, and the rest of
+    the scope is dropped.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
         create_like(df, table, by, fmt)
-    in_scope = partitions(spark, table, by).filter(scope).collect()
-    drop_partitions(spark, table, [tuple(r) for r in in_scope], by)
-    append_rows(df.filter(scope), table, rows_per_file, by)
+    columns = spark.table(table).columns
+    staged_t = f"{table}_staged_{run_id()}"
+    df.select(*columns).write.format(fmt).saveAsTable(staged_t)
+    staged = spark.table(staged_t)
+    new = staged.select(*by).distinct()
+    outside = new.filter(~F.coalesce(scope, F.lit(False))).first()
+    if outside is None:
+        old = {tuple(r) for r in partitions(spark, table, by).filter(scope).collect()}
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(mode)
+        spark.conf.set(mode, "dynamic")
+        try:
+            sized(staged, by).write.option("maxRecordsPerFile", rows_per_file).insertInto(table, overwrite=True)
+        finally:
+            spark.conf.set(mode, before)
+        kept = {tuple(None if v is None else str(v) for v in r) for r in new.collect()}
+        drop_partitions(spark, table, sorted(old - kept, key=str), by)
+    spark.sql(f"DROP TABLE {quote_name(staged_t)}")
+    if outside is not None:
+        raise ValueError(f"new rows lie outside the partitions to replace: {outside.asDict()}")
     return spark.table(table)
 
 
