@@ -1,16 +1,14 @@
 """Fuzzy keyword search: dictionary keywords within an edit budget of a span of text.
 
-Candidate spans run from a token start to a token end (tokens are runs of ``[A-Za-z0-9_]``
-or single other characters that are not space, punctuation or symbols), so a hit keeps
-whole-word boundaries. Short keywords get a smaller budget (see ``budget``). Pairs of span
-and keyword are found with the symmetric-deletion rule: two strings within ``k`` edits
-share a string obtained by deleting at most ``k`` characters from each. Both sides emit
-their deletion variants, an equi-join on the variant finds the pairs, and
-``levenshtein(a, b, k)`` confirms them. No pair of unrelated strings is ever formed.
-
-Distinct spans are joined, not rows, so repeated texts cost one lookup. Per message, the
-hits are then chosen left to right: at each start the lowest distance wins, then the
-longest keyword, then the alphabetically first; scanning resumes after the hit.
+A keyword may be misspelt by up to ``max_cost`` edits, but keeps at least one of its characters.
+Spans follow the whole-word rules of the exact search, and neither begin nor end with white space.
+
+A keyword with ``b`` allowed edits is cut into ``b + 1`` pieces. Each edit touches at most one
+of them, so every hit holds one piece unchanged. Pieces are joined with the places where they
+occur in the text, and only the spans around such a place are compared with the keyword.
+
+Where spans overlap, the one with the fewest edits wins, then the leftmost, the longest keyword,
+the alphabetically first and the shortest span. Without edits, these are the exact hits.
 """
 
 from __future__ import annotations
@@ -18,172 +16,70 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = "[A-Za-z0-9_]+|[^\\s\\p{P}\\p{S}]"
-
-
-def budget(keyword: Column, max_cost: int) -> Column:
-    """Edits allowed for a keyword: ``max_cost``, but none for very short keywords
-    (at most one edit per three characters beyond the first)."""
-    return F.least(F.lit(max_cost), F.floor((F.length(keyword) - 1) / 3).cast("int"))
-
-
-def deletion_variants(s: Column, k: int) -> Column:
-    """Distinct strings left after deleting at most ``k`` characters of ``s``."""
-    out = F.array(s)
-    for _ in range(k):
-        out = F.array_distinct(
-            F.flatten(
-                F.transform(
-                    out,
-                    lambda w: F.concat(
-                        F.array(w),
-                        F.transform(
-                            F.sequence(F.lit(1), F.greatest(F.length(w), F.lit(1))),
-                            lambda i: F.concat(F.substring(w, 1, i - 1), F.substr(w, i + 1)),
-                        ),
-                    ),
-                )
-            )
-        )
-    return out
-
-
-def token_bounds(text: Column) -> Column:
-    """Array of ``struct(s, e)``: 0-based start and exclusive end of every token."""
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
-    gaps = F.split(text, _TOKEN, -1)
-    steps = F.arrays_zip(F.slice(gaps, 1, F.size(tokens)).alias("g"), tokens.alias("t"))
-    init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<struct<s:int,e:int>>").alias("b"))
-    return F.aggregate(
-        steps,
-        init,
-        lambda acc, x: F.struct(
-            (acc["pos"] + F.length(x["g"]) + F.length(x["t"])).alias("pos"),
-            F.array_append(
-                acc["b"],
-                F.struct(
-                    (acc["pos"] + F.length(x["g"])).alias("s"),
-                    (acc["pos"] + F.length(x["g"]) + F.length(x["t"])).alias("e"),
-                ),
-            ).alias("b"),
-        ),
-    )["b"]
-
-
-def token_spans(df: DataFrame, text: str, max_tokens: int, min_len: int, max_len: int) -> DataFrame:
-    """Rows ``(row_key, start_pos, end_pos, matched)`` over 1..max_tokens consecutive tokens."""
-    bounded = df.select("row_key", text, token_bounds(F.col(text)).alias("_b"))
-    starts = bounded.select("row_key", text, "_b", F.posexplode("_b").alias("i", "first"))
-    widths = starts.select(
-        "row_key", text, "first",
-        F.explode(F.slice("_b", F.col("i") + 1, F.lit(max_tokens))).alias("last"),
-    )
-    spans = widths.select(
-        "row_key",
-        F.col("first.s").alias("start_pos"),
-        F.col("last.e").alias("end_pos"),
-        F.substring(F.col(text), F.col("first.s") + 1, F.col("last.e") - F.col("first.s")).alias("matched"),
-    )
-    return spans.filter((F.length("matched") >= min_len) & (F.length("matched") <= max_len))
+from tagloom.operators.patterns import WORD_CHARS
 
+HITS = "array<struct<start_pos:int,end_pos:int,matched:string,keyword:string,canonical:string,distance:int>>"
 
-def pieces(word: str, parts: int) -> list[str]:
-    """``word`` cut into ``parts`` consecutive pieces of near-equal length."""
-    step, extra = divmod(len(word), parts)
-    out, pos = [], 0
-    for i in range(parts):
-        size = step + (1 if i < extra else 0)
-        out.append(word[pos : pos + size])
-        pos += size
-    return [p for p in out if p]
+
+def keyword_pieces(dictionary: DataFrame, max_cost: int) -> DataFrame:
+    """Each keyword's pieces: ``piece``, its 0-based ``piece_at``, and the edits ``allowed``."""
+    words = dictionary.filter(F.length("keyword") > 0).select(
+        "keyword", "canonical", F.least(F.lit(max_cost), F.length("keyword") - 1).alias("allowed")
+    )
+    numbered = words.select("*", F.explode(F.sequence(F.lit(0), F.col("allowed"))).alias("i"))
+    start = "int({} * length(keyword) div (allowed + 1))"
+    cut = numbered.select("keyword", "canonical", "allowed", F.expr(start.format("i")).alias("piece_at"), F.expr(start.format("(i + 1)")).alias("_end"))
+    return cut.select("*", F.expr("substring(keyword, piece_at + 1, _end - piece_at)").alias("piece")).drop("_end")
 
 
-def seed_pattern(dictionary: DataFrame, max_cost: int, max_keywords: int = 20_000) -> str | None:
-    """A pattern every message holding a fuzzy hit must match (a necessary condition).
+def candidate_spans(messages: DataFrame, text: str, dictionary: DataFrame, max_cost: int) -> DataFrame:
+    """Every span within a keyword's edits: ``row_key`` and the fields of a hit.
 
-    A string within ``b`` edits of a keyword contains one of the keyword's ``b + 1`` pieces
-    unchanged (each edit touches at most one piece). The pattern is the alternation of all
-    pieces, matched against the lower-cased text. ``None`` (no prefilter) for a dictionary
-    too large to compile.
+    Rows carry the surroundings of a place, as long as the longest keyword needs, not the text.
     """
-    from tagloom.operators.keywords import trie_pattern
-
-    rows = dictionary.select("keyword").limit(max_keywords + 1).collect()
-    if len(rows) > max_keywords:
-        return None
-    seeds = set()
-    for r in rows:
-        word = r["keyword"]
-        allowed = min(max_cost, max(0, (len(word) - 1) // 3))
-        seeds.update(pieces(word, allowed + 1))
-    seeds.discard("")
-    if not seeds:
-        return None
-    return "(?s)(?:" + trie_pattern(sorted(seeds)) + ")"
+    pieces = keyword_pieces(dictionary, max_cost)
+    sizes = pieces.agg(F.collect_set(F.length("piece")).alias("sizes"), F.max(F.length("keyword")).alias("longest")).first()
+    reach = (sizes["longest"] or 0) + max_cost + 1
+    t = F.col(text)
+    places = messages.filter(F.length(t) > 0).select("row_key", text, F.explode(F.sequence(F.lit(1), F.length(t))).alias("at"))
+    near = places.select(
+        "row_key", "at", F.length(t).alias("total"), F.greatest(F.col("at") - reach, F.lit(1)).alias("first"),
+        F.substring(t, F.greatest(F.col("at") - reach, F.lit(1)), F.lit(2 * reach + 1)).alias("near"),
+    )
+    sized = near.select("*", F.explode(F.array(*[F.lit(n) for n in sizes["sizes"]]).cast("array<int>")).alias("size"))
+    found = sized.withColumn("piece", F.expr("lower(substring(near, at - first + 1, size))")).join(pieces, "piece")
+
+    begin = F.col("at") - F.col("piece_at")
+    end = begin + F.length("keyword")
+    spans = found.select("*", F.explode(F.sequence(begin - F.col("allowed"), begin + F.col("allowed"))).alias("s"), end.alias("_end"))
+    spans = spans.select("*", F.explode(F.sequence(F.col("_end") - F.col("allowed"), F.col("_end") + F.col("allowed"))).alias("e"))
+    spans = spans.filter("s >= 1 and e > s and e <= total + 1")
+    word = f"[{WORD_CHARS}]"
+    before, after = F.expr("substring(near, s - first, 1)"), F.expr("substring(near, e - first + 1, 1)")
+    whole = spans.filter(((F.col("s") == 1) | ~before.rlike(word)) & ~after.rlike(word))
+    matched = whole.withColumn("matched", F.expr("substring(near, s - first + 1, e - s)"))
+    matched = matched.withColumn("distance", F.levenshtein(F.lower("matched"), F.col("keyword"), max_cost))
+    close = matched.filter(F.col("distance").between(0, F.col("allowed")) & ~F.col("matched").rlike(r"(?U)^\s|\s$"))
+    return close.select(
+        "row_key", (F.col("s") - 1).alias("start_pos"), (F.col("e") - 1).alias("end_pos"), "matched", "keyword", "canonical", "distance"
+    ).distinct()
+
+
+def message_fuzzy_hits(messages: DataFrame, text: str, dictionary: DataFrame, max_cost: int = 1) -> DataFrame:
+    """``row_key`` and its non-overlapping ``hits`` in text order; messages without hits are left out."""
+    ranked = F.struct(
+        F.col("distance").alias("d"), F.col("start_pos").alias("s"), (-F.length("keyword")).alias("n"), F.col("keyword").alias("k"),
+        F.col("end_pos").alias("e"), F.struct("start_pos", "end_pos", "matched", "keyword", "canonical", "distance").alias("hit"),
+    )
+    best_first = candidate_spans(messages, text, dictionary, max_cost).groupBy("row_key").agg(F.array_sort(F.collect_list(ranked)).alias("spans"))
+
+    def add(kept: Column, span: Column) -> Column:
+        overlaps = F.exists(kept, lambda h: (h["start_pos"] < span["e"]) & (span["s"] < h["end_pos"]))
+        return F.when(overlaps, kept).otherwise(F.array_append(kept, span["hit"]))
+
+    return best_first.select("row_key", F.array_sort(F.aggregate("spans", F.array().cast(HITS), add)).alias("hits"))
 
 
 def fuzzy_hits(messages: DataFrame, text: str, dictionary: DataFrame, max_cost: int = 1) -> DataFrame:
-    """Non-overlapping fuzzy hits per message: row_key, offsets, matched, keyword, canonical, distance."""
-    stats = dictionary.agg(
-        F.min(F.length("keyword")).alias("lo"),
-        F.max(F.length("keyword")).alias("hi"),
-        F.max(F.size(F.regexp_extract_all(F.col("keyword"), F.lit(_TOKEN), F.lit(0)))).alias("tok"),
-    ).first()
-    if stats is None or stats["lo"] is None:
-        return messages.limit(0).select(
-            "row_key", F.lit(0).alias("start_pos"), F.lit(0).alias("end_pos"), F.lit("").alias("matched"),
-            F.lit("").alias("keyword"), F.lit("").alias("canonical"), F.lit(0).alias("distance"),
-        )
-    lo, hi, tok = max(1, stats["lo"] - max_cost), stats["hi"] + max_cost, stats["tok"] + max_cost
-    seeds = seed_pattern(dictionary, max_cost)
-    if seeds is not None:
-        messages = messages.filter(F.coalesce(F.lower(F.col(text)).rlike(seeds), F.lit(False)))
-    spans = token_spans(messages, text, tok, lo, hi).withColumn("probe", F.lower("matched"))
-    probes = spans.select("probe").distinct()
-    probe_vars = probes.select("probe", F.explode(deletion_variants(F.col("probe"), max_cost)).alias("v"))
-    key_vars = dictionary.select("keyword", "canonical", F.explode(deletion_variants(F.col("keyword"), max_cost)).alias("v"))
-    pairs = (
-        probe_vars.join(key_vars, "v")
-        .select("probe", "keyword", "canonical")
-        .distinct()
-        .withColumn("distance", F.levenshtein("probe", "keyword", max_cost))
-        .filter((F.col("distance") >= 0) & (F.col("distance") <= budget(F.col("keyword"), max_cost)))
-    )
-    candidates = spans.join(pairs, "probe")
-    ordered = candidates.groupBy("row_key").agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    F.col("start_pos").alias("s"),
-                    F.col("distance").alias("d"),
-                    (-F.length("keyword")).alias("neg_len"),
-                    F.col("keyword").alias("k"),
-                    F.col("end_pos").alias("e"),
-                    F.col("matched").alias("m"),
-                    F.col("canonical").alias("c"),
-                )
-            )
-        ).alias("cands")
-    )
-    # Sorted by start, then distance, then longest, then keyword: the first candidate at a
-    # start is the best one, and a candidate is kept when it starts after the last hit.
-    picked = ordered.select(
-        "row_key",
-        F.aggregate(
-            "cands",
-            F.struct(F.lit(0).alias("end"), F.slice("cands", 1, 0).alias("keep")),
-            lambda acc, x: F.when(
-                x["s"] >= acc["end"],
-                F.struct(x["e"].alias("end"), F.array_append(acc["keep"], x).alias("keep")),
-            ).otherwise(acc),
-        )["keep"].alias("keep"),
-    )
-    return picked.select("row_key", F.explode("keep").alias("h")).select(
-        "row_key",
-        F.col("h.s").alias("start_pos"),
-        F.col("h.e").alias("end_pos"),
-        F.col("h.m").alias("matched"),
-        F.col("h.k").alias("keyword"),
-        F.col("h.c").alias("canonical"),
-        F.col("h.d").alias("distance"),
-    )
+    """One row per hit: row_key, offsets, matched, keyword, canonical, distance."""
+    return message_fuzzy_hits(messages, text, dictionary, max_cost).select("row_key", F.inline("hits"))

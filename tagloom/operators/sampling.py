@@ -1,22 +1,16 @@
 """Seeded samples, top-k and ordered reports.
 
 A row's draw is ``xxhash64(seed, key)``, so the same seed picks the same rows however the
-data is partitioned. Taking the ``n`` smallest draws per group is done in two steps that
-never gather a whole group into one task: a group count (tiny), then a threshold on the
-draw that keeps a little more than ``n`` rows per group, ranked exactly afterwards. If a
-threshold keeps too few rows (very unlikely), it is raised and the step repeated, so the
-result is always exactly the ``n`` smallest draws.
+data is partitioned. A sample reads its input once: each task keeps only the smallest draws
+before the shuffle. For groups, Spark does so up to the sample size set by
+``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000); raise it for larger samples.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups whose thresholds are compiled into the plan; more groups use a plain window rank.
-MAX_GROUPS = 10_000
 _TWO_63 = 9.223372036854775807e18
 _TWO_64 = 1.8446744073709552e19
 
@@ -26,46 +20,15 @@ def draw(seed: int, key: Column) -> Column:
     return (F.xxhash64(F.lit(seed), key).cast("double") + F.lit(_TWO_63)) / F.lit(_TWO_64)
 
 
-def _threshold(n: int, count: int, widen: int) -> float:
-    if count <= n:
-        return 1.01
-    margin = 6 * math.sqrt(n) + 32
-    return min(1.01, (n + margin) / count * (2**widen))
-
-
-def sample_per_group(
-    df: DataFrame, group: str | None, key: str, n: int, seed: int
-) -> DataFrame:
+def sample_per_group(df: DataFrame, group: str, key: str, n: int, seed: int) -> DataFrame:
     """Up to ``n`` rows per group with the smallest draws (ties broken by key)."""
-    g = F.col(group) if group else F.lit(0)
-    drawn = df.withColumn("_draw", draw(seed, F.col(key))).withColumn("_grp", g)
-    rank = F.row_number().over(Window.partitionBy("_grp").orderBy("_draw", key))
-    group_rows = drawn.groupBy("_grp").count().limit(MAX_GROUPS + 1).collect()
-    if len(group_rows) > MAX_GROUPS:
-        # Many groups: rank within each group directly; for n up to Spark's window group
-        # limit threshold a per-task top-n runs before the shuffle.
-        return drawn.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_draw", "_grp", "_rank")
-    counts = {r["_grp"]: r["count"] for r in group_rows}
-    widen = 0
-    while True:
-        limits = [(k, _threshold(n, c, widen)) for k, c in counts.items()]
-        if not limits:
-            return drawn.drop("_draw", "_grp")
-        cut = None
-        for k, t in limits:
-            cond = (F.col("_grp") == F.lit(k)) if k is not None else F.col("_grp").isNull()
-            cut = F.when(cond, F.lit(t)) if cut is None else cut.when(cond, F.lit(t))
-        candidates = drawn.filter(F.col("_draw") < cut)
-        have = {r["_grp"]: r["count"] for r in candidates.groupBy("_grp").count().collect()}
-        short = [k for k, c in counts.items() if have.get(k, 0) < min(n, c)]
-        if not short:
-            break
-        widen += 1
-    return candidates.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_draw", "_grp", "_rank")
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(draw(seed, F.col(key)), key))
+    return df.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_rank")
 
 
 def random_sample(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
-    return sample_per_group(df, None, key, n, seed)
+    """The ``n`` rows with the smallest draws (ties broken by key)."""
+    return df.orderBy(draw(seed, F.col(key)), key).limit(n)
 
 
 def order_report(df: DataFrame, dims: list[str], counts: list[str], limit: int | None = None) -> DataFrame:

@@ -64,14 +64,14 @@ def behavior_reach(spark: SparkSession, root: str) -> DataFrame:
 def sender_rule_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per cleaned sender: distinct messages, and how many each rule pack structures.
 
-    All three packs run in one projection over the distinct messages (label set, entity
-    flag, class winner are columns of the same row) and one aggregation per sender counts
-    them, so there is no join.
+    All three packs run in one projection in the scan (label set, entity flag, class winner
+    are columns of the same row), so there is no join. Redelivered copies are dropped after
+    that, without their texts, and one aggregation per sender counts the rest.
     """
     from tagloom.plans.entities import entity_pack
     from tagloom.plans.labeling import label_pack
 
-    base = scan_all(spark, root).select("row_key", "app_name", "suspected_app_name", "msg").dropDuplicates(["row_key"])
+    base = scan_all(spark, root).select("row_key", "app_name", "suspected_app_name", "msg")
     t, a, r = F.col("msg"), F.col("app_name"), F.col("suspected_app_name")
     flags = once(
         base,
@@ -81,6 +81,7 @@ def sender_rule_profile(spark: SparkSession, root: str) -> DataFrame:
         },
     )
     flags = with_entity_flag(flags, entity_pack(spark, root))
+    flags = flags.select("row_key", "app_name", "_labelled", "_entity", "_behavior").dropDuplicates(["row_key"])
     return flags.groupBy("app_name").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if("_labelled").alias("labelled"),

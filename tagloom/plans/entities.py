@@ -112,7 +112,7 @@ def rule_residual(spark: SparkSession, root: str, scope_pattern: str = DEFAULT_S
     messages = scan_all(spark, root).filter(
         any_column_matches([F.col("app_name"), F.col("suspected_app_name")], scope_pattern)
     )
-    return ops.rule_residual(_distinct_messages(messages, cols), entity_pack(spark, root))
+    return _distinct_messages(ops.rule_residual(messages, entity_pack(spark, root)), cols)
 
 
 def entity_owner_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -8,12 +8,14 @@ it once and derives every report from that one materialised table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.operators import geo
 from tagloom.operators.keywords import strip_ws
 from tagloom.operators.patterns import any_column_matches, found
+from tagloom.operators.relational import union_padded
+from tagloom.operators.sampling import order_report
 from tagloom.sources import sinks
 from tagloom.sources.tables import read_table
 
@@ -119,6 +121,31 @@ def fund_coverage_job(spark: SparkSession, root: str, period: str = DEFAULT_PERI
     return written.select(*BASE_COLUMNS)
 
 
+def fund_reports_job(
+    spark: SparkSession, root: str, period: str = DEFAULT_PERIOD, database: str | None = None
+) -> DataFrame:
+    """The whole coverage report: every reach report from one base, stacked in printing order.
+
+    ``position`` numbers each report's rows: regional reports go by province (and city), then
+    all by reach, the largest first. Each report is also a table of the database; a rerun
+    replaces them.
+    """
+    db = database or sinks.run_database(spark)
+    fund_coverage_job(spark, root, period, db)
+    sinks.overwrite_table(reach_of_segment(spark, root, period), f"{db}.reach_of_segment")
+    names = [*coverage_reports(spark, root, spark.table(f"{db}.fund_report_base")), "reach_of_segment"]
+    report = F.col("report")
+    stacked = union_padded([spark.table(f"{db}.{name}").withColumn("report", F.lit(name)) for name in names])
+    by_region = report.isin("reach_by_province_city", "reach_by_province_action", "reach_by_city_action")
+    printed = Window.partitionBy("report").orderBy(
+        F.when(by_region, F.col("province")), F.when(report == "reach_by_city_action", F.col("city")),
+        F.desc("data_cnt"), F.desc("mobile_id_cnt"), "city", "act_type", "type", "tier", "province",
+    )
+    numbered = stacked.withColumn("position", F.row_number().over(printed))
+    dims = ["province", "city", "act_type", "type", "tier"]
+    return order_report(numbered.select("report", "position", *dims, "data_cnt", "mobile_id_cnt"), ["report", "position"], [])
+
+
 def coverage_reports(spark: SparkSession, root: str, base: DataFrame) -> dict[str, DataFrame]:
     """Every reach report of the coverage run, computed from one materialised base."""
     areas = read_table(spark, root, "areas")

@@ -1,8 +1,8 @@
 """Keyword jobs over the message text: dictionaries, hits, offsets, rewrites, lookups.
 
-Redelivered copies share ``row_key`` and are identical, so message-level outputs first
-collapse them on a narrow ``(row_key, ...)`` projection. Hits are computed per row by
-native regex functions against one compiled dictionary pattern.
+Hits are computed in the scan by native regex functions against one compiled dictionary
+pattern. Redelivered copies share ``row_key`` and are identical, so they are collapsed after
+that, when only the messages with hits are left and their texts are gone.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import keywords as kw
-from tagloom.operators.fuzzy import fuzzy_hits
+from tagloom.operators.fuzzy import fuzzy_hits, message_fuzzy_hits
+from tagloom.operators.patterns import once
 from tagloom.sources.tables import read_table, scan_all
 
 
@@ -42,24 +43,25 @@ def _messages(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
 
 
 def message_hits(spark: SparkSession, root: str, extra: list[str] | None = None) -> DataFrame:
-    """Distinct messages with their hit array ``hits``.
+    """Distinct messages that have hits, with their array ``hits`` and the ``extra`` columns.
 
     A dictionary up to ``MAX_KEYWORDS`` is compiled into one pattern evaluated in the scan;
     a larger one is matched by the candidate join (``joined_hits``).
     """
     d = dictionary(spark, root)
-    msgs = _messages(spark, root, ["row_key", "msg"] + (extra or []))
+    extra = extra or []
+    msgs = scan_all(spark, root).select("row_key", "msg", *extra)
     if d.limit(kw.MAX_KEYWORDS + 1).count() <= kw.MAX_KEYWORDS:
         compiled = kw.CompiledDictionary(d)
-        return msgs.withColumn("hits", compiled.hits(F.col("msg")))
-    hits = kw.joined_hits(msgs, "msg", d)
-    empty = F.array().cast("array<struct<start_pos:int,end_pos:int,matched:string,canonical:string>>")
-    return msgs.join(hits, "row_key", "left").withColumn("hits", F.coalesce(F.col("hits"), empty))
+        found = once(msgs, {"hits": compiled.hits(F.col("msg"))}).filter(F.size("hits") > 0)
+        return found.select("row_key", "hits", *extra).dropDuplicates(["row_key"])
+    msgs = msgs.dropDuplicates(["row_key"])
+    return kw.joined_hits(msgs, "msg", d).join(msgs.select("row_key", *extra), "row_key")
 
 
 def extract_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Canonical names of the hits in each message, in text order, repeats kept."""
-    rows = message_hits(spark, root).filter(F.size("hits") > 0)
+    rows = message_hits(spark, root)
     return rows.select("row_key", F.transform("hits", lambda h: h["canonical"]).alias("keywords"))
 
 
@@ -76,8 +78,14 @@ def replace_keywords(spark: SparkSession, root: str) -> DataFrame:
         compiled = kw.CompiledDictionary(d)
         msgs = _messages(spark, root, ["row_key", "msg"]).filter(F.col("msg").isNotNull())
         return msgs.select("row_key", compiled.replaced(F.col("msg")).alias("replaced"))
-    rows = message_hits(spark, root).filter(F.col("msg").isNotNull())
-    return rows.select("row_key", kw.replaced_from_hits(F.col("msg"), F.col("hits")).alias("replaced"))
+    return _rewritten(spark, root, message_hits(spark, root))
+
+
+def _rewritten(spark: SparkSession, root: str, hits: DataFrame) -> DataFrame:
+    """Every message that has a text, with its ``hits`` replaced by their canonical names."""
+    msgs = _messages(spark, root, ["row_key", "msg"]).filter(F.col("msg").isNotNull()).join(hits, "row_key", "left")
+    rewritten = kw.replaced_from_hits(F.col("msg"), F.col("hits"))
+    return msgs.select("row_key", F.when(F.col("hits").isNull(), F.col("msg")).otherwise(rewritten).alias("replaced"))
 
 
 def keyword_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -98,8 +106,12 @@ def lookup_keyword(spark: SparkSession, root: str) -> DataFrame:
 
 def fuzzy_keywords(spark: SparkSession, root: str, max_cost: int = 1) -> DataFrame:
     """Dictionary keywords found within ``max_cost`` edits of a word span of the text."""
-    msgs = _messages(spark, root, ["row_key", "msg"])
-    return fuzzy_hits(msgs, "msg", dictionary(spark, root), max_cost)
+    return fuzzy_hits(scan_all(spark, root), "msg", dictionary(spark, root), max_cost)
+
+
+def fuzzy_replace_keywords(spark: SparkSession, root: str, max_cost: int = 1) -> DataFrame:
+    """Each message with keywords, misspelt ones included, replaced by their canonical names."""
+    return _rewritten(spark, root, message_fuzzy_hits(scan_all(spark, root), "msg", dictionary(spark, root), max_cost).select("row_key", "hits"))
 
 
 # SQL (DuckDB dialect) stating each result, compared with the queries in the tests.

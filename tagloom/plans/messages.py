@@ -12,7 +12,7 @@ from tagloom.operators.entities import with_entity_flag
 from tagloom.operators.labels import label_set
 from tagloom.operators.patterns import once
 from tagloom.plans.entities import entity_pack
-from tagloom.plans.labeling import LABEL_COLUMNS, label_pack, label_rows
+from tagloom.plans.labeling import LABEL_COLUMNS, label_pack, tag_messages
 from tagloom.sources import sinks
 from tagloom.sources.tables import MESSAGE_COLUMNS, PARTITION_COLUMNS, read_table, scan_all
 
@@ -148,22 +148,23 @@ def cohort_delivery_job(
 ) -> DataFrame:
     """Cut the batch cohort's label history from the label master into a delivery table.
 
-    Every existing partition of the batch is dropped first; rows keep the master's columns
-    with ``file_no`` set to the batch.
+    The delivery replaces the batch's partitions on all dates; rows keep the master's columns
+    with ``file_no`` set to the batch. Without a master, the cohort's messages are labelled here.
     """
     cohort = read_table(spark, root, "cohort")
     bounds = cohort_bounds(cohort, batch)
     target = target or f"{sinks.run_database(spark)}.cohort_delivery"
     scope = F.col("file_no") == F.lit(batch)
-    if master is None:
-        master = label_rows(spark, root).select(*LABEL_COLUMNS)
+    history = scan_all(spark, root) if master is None else master
     if bounds is None or bounds["start"] is None:
-        rows = master.limit(0)
+        rows = history.limit(0)
     else:
-        lo = F.trunc(F.lit(bounds["start"]), "month")
-        rows = master.filter(F.col("the_date") >= F.date_format(lo, "yyyy-MM-dd"))
+        lo, hi = F.trunc(F.lit(bounds["start"]), "month"), F.last_day(F.lit(bounds["end"]))
+        rows = history.filter(F.col("the_date").between(F.date_format(lo, "yyyy-MM-dd"), F.date_format(hi, "yyyy-MM-dd")))
         month = F.trunc(strict_date(F.col("the_date")), "month")
         rows = rows.withColumn("month", month).join(cohort_months(cohort, batch), ["mobile_id", "month"], "left_semi")
+    if master is None:
+        rows = tag_messages(rows, label_pack(spark, root))
     delivered = rows.withColumn("file_no", F.lit(batch)).select(*LABEL_COLUMNS)
     sinks.replace_partitions(delivered, target, scope, PARTITION_COLUMNS)
     return spark.table(target).filter(scope).select(*LABEL_COLUMNS)

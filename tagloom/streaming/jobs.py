@@ -108,9 +108,9 @@ def stream_dedup_messages(spark: SparkSession, root: str, target: str | None = N
 def stream_label_reach(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Running exact daily reach per label, late batches included.
 
-    Each micro-batch writes its (day, label, person) row counts as partition ``batch_id`` of
-    a delta table (a replayed batch rewrites the same partition), then recomputes the days
-    it touched from all deltas of those days and replaces them in the result table.
+    Each micro-batch writes its (day, label, person) row counts to a delta table, partitioned
+    by day and batch (a replayed batch rewrites the same partitions). Then it recomputes the days
+    it touched, reading the deltas of those days alone, and replaces them in the result table.
     """
     target, checkpoint = _locations(spark, target, "stream_label_reach", checkpoint)
     deltas = f"{target}_deltas"
@@ -126,7 +126,7 @@ def stream_label_reach(spark: SparkSession, root: str, target: str | None = None
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
         scope = F.col("batch_id") == F.lit(batch_id)
-        sinks.replace_partitions(pairs, deltas, scope, ["batch_id"])
+        sinks.replace_partitions(pairs, deltas, scope, ["the_date", "batch_id"])
         days = [r["the_date"] for r in session.table(deltas).filter(scope).select("the_date").distinct().collect()]
         if not days:
             return

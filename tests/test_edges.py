@@ -1,5 +1,8 @@
 """Edge cases of the semantics, on small rows built here (all names and texts made up)."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -297,17 +300,45 @@ def test_literal_patterns_match_like_regex(spark):
         assert fast == slow, pattern
 
 
-def test_fuzzy_seed_pieces_cover_every_one_edit_variant():
-    import itertools
-
-    from tagloom.operators.fuzzy import pieces
-
-    word = "widget"
-    halves = pieces(word, 2)
-    assert "".join(halves) == word
-    alphabet = "wx"
-    variants = {word[:i] + word[i + 1 :] for i in range(len(word))}
-    variants |= {word[:i] + c + word[i + 1 :] for i in range(len(word)) for c in alphabet}
-    variants |= {word[:i] + c + word[i:] for i in range(len(word) + 1) for c in alphabet}
-    for v in itertools.chain(variants, [word]):
-        assert any(h in v for h in halves), v
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def all_spans_fuzzy(text: str, keywords: list[str], max_cost: int) -> list[tuple]:
+    """Fuzzy hits by comparing every span of the text with every keyword."""
+    word = re.compile("[A-Za-z0-9_]")
+    found = []
+    for s in range(len(text)):
+        for e in range(s + 1, len(text) + 1):
+            span = text[s:e]
+            if span != span.strip() or (s and word.match(text[s - 1])) or (e < len(text) and word.match(text[e])):
+                continue
+            for k in keywords:
+                d = edits(span.lower(), k)
+                if d <= min(max_cost, len(k) - 1):
+                    found.append((d, s, -len(k), k, e))
+    kept = []
+    for d, s, _, k, e in sorted(found):
+        if all(e <= a or b <= s for a, b, _, _ in kept):
+            kept.append((s, e, k, d))
+    return sorted(kept)
+
+
+@pytest.mark.parametrize("max_cost", [0, 1, 2])
+def test_fuzzy_hits_equal_a_search_of_all_spans(spark, max_cost):
+    rng = random.Random(max_cost)
+    keywords = ["widget", "wid", "ab", "北京", "北京银行", "a b", "c+"]
+    texts = ["", " ", "wid北et", "在北京", "WIDGET widgets", None] + ["".join(rng.choices("abwidgetc+ 北京银行", k=rng.randint(1, 14))) for _ in range(150)]
+    dictionary = spark.createDataFrame([(k, k.upper()) for k in keywords], "keyword string, canonical string")
+    msgs = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "row_key string, msg string")
+    got = {}
+    for r in fuzzy_hits(msgs, "msg", dictionary, max_cost).collect():
+        assert r["matched"] == texts[int(r["row_key"])][r["start_pos"] : r["end_pos"]]
+        got.setdefault(int(r["row_key"]), []).append((r["start_pos"], r["end_pos"], r["keyword"], r["distance"]))
+    for i, text in enumerate(texts):
+        assert sorted(got.get(i, [])) == all_spans_fuzzy(text or "", keywords, max_cost), text
