@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.store import only
+from tagloom.llm.store import by_batch, only
 from tagloom.llm.text import column_values, words
 
 #: Most labelled documents that training reads.
@@ -128,14 +128,14 @@ def trained_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
     chosen = {r["doc_id"]: r["label"] for r in known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).toLocalIterator()}
     ids = documents.sparkSession.createDataFrame([(i,) for i in chosen], "doc_id long")
     texts = only(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids)
-    measured = sorted(texts.mapInArrow(_measured, "doc_id long, statistics array<double>").dropDuplicates(["doc_id"]).collect())
+    measured = sorted(by_batch(texts, _measured, "doc_id long, statistics array<double>").dropDuplicates(["doc_id"]).collect())
     return train(np.array([r["statistics"] for r in measured]), np.array([chosen[r["doc_id"]] for r in measured], float))
 
 
 def scored(documents: DataFrame, forest: Forest) -> DataFrame:
     """(doc_id, score) for every document."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(partial(_scored, forest=forest), "doc_id long, score double")
+    return by_batch(texts, partial(_scored, forest=forest), "doc_id long, score double")
 
 
 def fold(parts: int) -> Column:

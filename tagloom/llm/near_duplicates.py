@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.store import only, written
+from tagloom.llm.store import by_batch, only, written
 from tagloom.llm.text import column_values, word_hashes, words
 
 BANDS, PERMUTATIONS_PER_BAND = 28, 3
@@ -134,7 +134,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     needed = only(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     both = pairs.repartition(tasks, "a", "b").join(needed.toDF("b", "text_b"), "b").join(needed.toDF("a", "text_a"), "a")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_linked, size=size, percent=percent), "a long, b long")
+    return by_batch(both.select("a", "b", "text_a", "text_b"), partial(_linked, size=size, percent=percent), "a long, b long")
 
 
 def sharing_rare_shingles(apart: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -145,7 +145,7 @@ def sharing_rare_shingles(apart: DataFrame, texts: DataFrame, size: int, percent
     whose parity sketches differ in more bits than the threshold allows shingles are passed over
     in the join, so the many variants of one text don't all meet in pairs.
     """
-    listed = written(only(texts, apart).mapInArrow(partial(_listed, size=size), "doc_id long, shingles array<long>, sketch array<long>"), "shingles")
+    listed = written(by_batch(only(texts, apart), partial(_listed, size=size), "doc_id long, shingles array<long>, sketch array<long>"), "shingles")
     each = listed.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     ranked = each.join(each.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle").groupBy("doc_id", "n")
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("texts", "shingle"))), F.lit(1), F.expr(f"int(n - ceil(n * {percent} / 100) + 1)"))
@@ -184,7 +184,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     ``percent`` per cent of their union.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = written(texts.mapInArrow(partial(_signed, size=size), "doc_id long, n_shingles long, print binary, keys array<long>"), "signed")
+    signed = written(by_batch(texts, partial(_signed, size=size), "doc_id long, n_shingles long, print binary, keys array<long>"), "signed")
     classes = written(signed.filter("print is not null and doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("class")), "classes")
     heads = signed.join(classes, (signed["print"] == classes["print"]) & (signed["doc_id"] == classes["class"]), "left_semi")
     banded = written(heads.dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", F.explode("keys").alias("key")), "banded")

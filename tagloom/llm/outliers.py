@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.store import written
+from tagloom.llm.store import by_batch, written
 from tagloom.llm.text import column_values, words
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -159,7 +159,7 @@ def quality_verdicts(documents: DataFrame, cutoff: float = CUTOFF, least_words:
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"), "text")
     schema = ", ".join(["doc_id long, lang string, source string", *(f"{c} long" for c in COUNTS), *(f"x{i} double" for i in range(P))])
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    measured = columns.mapInArrow(_measured, schema).withColumn("base_failed", failed)
+    measured = by_batch(columns, _measured, schema).withColumn("base_failed", failed)
     measured = written(measured.withColumns({k: F.coalesce(k, F.lit("")) for k in ("lang", "source")}), "statistics")
     usable = measured.filter("not base_failed")
 

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.llm.store import by_batch
 from tagloom.llm.text import column_values, shared_subwords
 
 TIERS = (1024, 512, 256, 128)
@@ -154,7 +155,8 @@ def pack(documents: DataFrame, tiers: tuple[int, ...] = TIERS, vocabulary: str |
     ``tiers`` are window lengths, powers of two, longest first. ``ids`` holds little-endian
     unsigned 32-bit values; ``vocabulary`` is the rank file to encode with.
     """
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(partial(_packed, tiers=tiers, vocabulary=vocabulary), SCHEMA)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return by_batch(texts, partial(_packed, tiers=tiers, vocabulary=vocabulary), SCHEMA)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.llm.store import by_batch
 from tagloom.llm.text import column_values
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
@@ -211,7 +212,7 @@ def _extracted(batches, field: BlockField):
 def extract_main_text(pages: DataFrame, field: BlockField | None = None) -> DataFrame:
     """(page_id, url, text) for every page; ``field`` defaults to one trained on ``labelled_pages()``."""
     columns = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), "html")
-    return columns.mapInArrow(partial(_extracted, field=field or BlockField(labelled_pages())), "page_id long, url string, text string")
+    return by_batch(columns, partial(_extracted, field=field or BlockField(labelled_pages())), "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.llm.store import by_batch
 from tagloom.llm.text import column_values
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -100,7 +101,8 @@ def _scan(batches):
 
 def find_secrets(documents: DataFrame) -> DataFrame:
     """(doc_id, secrets): the kind, start and end of each secret, by start, then kind."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scan, "doc_id long, secrets array<struct<kind string, start long, end long>>")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return by_batch(texts, _scan, "doc_id long, secrets array<struct<kind string, start long, end long>>")
 
 
 def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
@@ -112,7 +114,7 @@ def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 
-    return documents.mapInArrow(redact, documents.schema)
+    return by_batch(documents, redact, documents.schema)
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -9,12 +9,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Most rows of ids or hashes that are sent to every executor (about 16 bytes each).
 BROADCAST_ROWS = 1_000_000
+#: The session setting for the bytes of rows that go to a Python process at once, and its value for whole texts.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +39,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_batch(df: DataFrame, function: Callable[[Iterator], Iterator], schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` in small batches, since whole texts are long; a limit that the session already has stays."""
+    if df.sparkSession.conf.get(BATCH_LIMIT, None) is None:
+        df.sparkSession.conf.set(BATCH_LIMIT, BATCH_BYTES)
+    return df.mapInArrow(function, schema)
+
+
 def sized(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``BROADCAST_ROWS`` rows; unmarked otherwise."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

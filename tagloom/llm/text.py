@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A space between two white-space characters, or before the end: the only spaces at which text can't be cut.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 #: Encoded pieces one Python process keeps.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 200_000
 
 
 def words(text: str | None, lower: bool = False) -> list[bytes]:
