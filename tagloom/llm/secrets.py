@@ -4,7 +4,9 @@ Known formats are credential assignments, access keys and long hexadecimal runs.
 candidates are unbroken strings of key characters. A window slides over each candidate, and
 its Shannon entropy is kept up to date from the counts of the character that enters and the
 one that leaves. A string is reported when any window passes its character class's limit.
-Strings of allow-listed forms are left out, as are those that overlap a known format.
+Each unbroken run of letters and digits in it counts by its own class too, so a name before
+a key doesn't raise the key's limit. Strings of allow-listed forms are left out, as are those
+that lie inside a known format.
 
 Offsets count code points; ends are exclusive. A null text counts as empty. Every row gives
 one result, repeated rows and ids included. Other columns are passed over or kept as they are.
@@ -15,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from math import log2
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +34,15 @@ KINDS = ("assign", "access", "hex", "entropy")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGIT = re.compile(r"[0-9]")
 WINDOW = 20
-#: Bits a character, by class: digits with letters of one case, and of both cases.
-ONE_CASE_BITS, MIXED_CASE_BITS = 3.6, 3.9
-#: Not secrets: numbers, UUIDs, dates and times, runs of one alphabet, paths of plain words.
+#: Bits a character that 99 of 100 random windows reach, by class: hexadecimal digits, digits with letters of one case, and of both cases.
+HEX_BITS, ONE_CASE_BITS, MIXED_CASE_BITS = 2.87, 3.38, 3.64
+HEX_ONLY = re.compile(r"[0-9A-Fa-f+/_=-]+")
+RUN = re.compile(r"[A-Za-z0-9]{20,}")
+#: Characters in alphabetical order, as in tables of an encoding's digits. What stands around them can still be a key.
+ORDERED = re.compile("0123456789|" + "|".join(a[:10] + "".join(f"{c}?" for c in a[10:]) for a in (ascii_lowercase, ascii_uppercase)))
+#: Not secrets: numbers, UUIDs, dates and times, paths of plain words.
 ALLOWED = re.compile(
-    r"[0-9_=+/-]+|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|.*(?:0123456789|abcdefghij|ABCDEFGHIJ).*"
+    r"[0-9_=+/-]+|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
     r"|[A-Za-z]*[0-9]{1,4}|(?:[A-Za-z]+|[0-9]{1,4})(?:[/_=+-]+(?:[A-Za-z]+|[0-9]{1,4}))*"
 )
 
@@ -63,11 +70,17 @@ def top_entropy(string: str, window: int = WINDOW) -> float:
     return log2(window) - least / window
 
 
+def _random(string: str) -> bool:
+    if len(string) < WINDOW or not DIGIT.search(string) or ALLOWED.fullmatch(string):
+        return False
+    mixed = string.lower() != string and string.upper() != string
+    return top_entropy(string) >= (HEX_BITS if HEX_ONLY.fullmatch(string) else MIXED_CASE_BITS if mixed else ONE_CASE_BITS)
+
+
 def high_entropy(string: str) -> bool:
     if not DIGIT.search(string) or ALLOWED.fullmatch(string):
         return False
-    mixed = string.lower() != string and string.upper() != string
-    return top_entropy(string) >= (MIXED_CASE_BITS if mixed else ONE_CASE_BITS)
+    return any(_random(part) or any(map(_random, RUN.findall(part))) for part in ORDERED.split(string))
 
 
 def secret_spans(text: str | None) -> list[Span]:
