@@ -91,7 +91,7 @@ def secret_spans(text: str | None) -> list[Span]:
     spans += [(m.start(), 2, m.end()) for m in HEXADECIMAL.finditer(text)]
     known = sorted(spans)
     for m in CANDIDATE.finditer(text):
-        if high_entropy(m[0]) and not any(start < m.end() and m.start() < end for start, _, end in known):
+        if high_entropy(m[0]) and not any(start <= m.start() and m.end() <= end for start, _, end in known):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
