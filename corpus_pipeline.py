@@ -21,17 +21,17 @@ from tagloom.llm.store import without, written
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return without(docs, written(quality_verdicts(docs).filter("not kept"), "rejected"))
+    return without(docs, lambda rows: quality_verdicts(rows).filter("not kept"), "rejected")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose sets of five-word shingles are at least 80 per cent alike."""
-    return without(docs, written(near_duplicates(docs).filter("not kept"), "copies"))
+    return without(docs, lambda rows: near_duplicates(rows).filter("not kept"), "copies")
 
 
 def untested_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    return without(docs, written(contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")), "leaks"))
+    return without(docs, lambda rows: contaminated(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet")), "leaks")
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

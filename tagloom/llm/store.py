@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 #: Most rows of ids or hashes that are sent to every executor (about 16 bytes each).
 BROADCAST_ROWS = 1_000_000
+#: The column that numbers the rows of a table.
+ROW = "_row_number"
 #: The session setting for the bytes of rows that go to a Python process at once, and its value for whole texts.
 BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
@@ -56,6 +58,12 @@ def only(df: DataFrame, ids: DataFrame) -> DataFrame:
     return df.join(sized(ids.select("doc_id")), "doc_id", "left_semi")
 
 
-def without(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose ``doc_id`` is not in ``ids``."""
-    return df.join(sized(ids.select("doc_id")), "doc_id", "left_anti")
+def without(documents: DataFrame, rejected: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """The rows of ``documents`` whose ``doc_id`` is not in what ``rejected`` finds among them.
+
+    ``rejected`` sees the number of each row as its ``doc_id``, since the documents' own ids can
+    be null or repeated.
+    """
+    rows = written(documents.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    found = written(rejected(rows.withColumn("doc_id", F.col(ROW)).drop(ROW)).select(F.col("doc_id").alias(ROW)), name)
+    return rows.join(sized(found), ROW, "left_anti").select(documents.columns)
