@@ -73,6 +73,8 @@ def blocks(page: str | None) -> list[Block]:
             end_block()
         elif name == "br":
             parts.append(" ")
+        if name == "svg" and tag[3].endswith("/"):
+            continue
         if name in UNREAD and not closing:
             end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
