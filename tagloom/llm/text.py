@@ -23,6 +23,8 @@ import xxhash
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space between two white-space characters, or before the end: the only spaces at which text can't be cut.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: The vocabulary's special token and its id.
+END_OF_TEXT, END_ID = "<|endoftext|>", 50256
 #: Encoded pieces one Python process keeps.
 CACHED_PIECES = 200_000
 
@@ -47,16 +49,16 @@ class Subwords(dict):
     """Byte-pair ids as little-endian unsigned 32-bit values, with a cache of encoded pieces.
 
     Text is cut before single spaces, where the vocabulary's split pattern always cuts too,
-    so the ids are those of the whole text. Strings of special tokens count as ordinary text.
+    so the ids are those of the whole text. ``END_OF_TEXT`` inside a text is one id.
     """
 
     def __init__(self, path: str | None = None):
         with open(vocabulary_path(path), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: END_ID})
 
     def plain(self, text: str) -> bytes:
-        ids = array("I", self.encoding.encode_ordinary(text))
+        ids = array("I", self.encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else self.encoding.encode_ordinary(text))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
@@ -70,7 +72,7 @@ class Subwords(dict):
     def ids(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if INNER_SPACE.search(text):
+        if INNER_SPACE.search(text) or END_OF_TEXT in text:
             return self.plain(text)
         first, *rest = text.split(" ")
         return self.plain(first) + b"".join(map(self.__getitem__, rest))
