@@ -10,6 +10,9 @@ written once and a longer continuation is tried before a shorter one), then eval
 Spark's regex functions: ``regexp_extract_all`` yields the hits in order and ``split`` on
 the same pattern yields the text between them, from which character offsets follow.
 Matching ignores case on the original text, so offsets and matched text refer to it.
+
+Case is folded one character at a time (``folded``), so folding never moves an offset. Larger
+dictionaries are matched by joins instead of a pattern (``joined_hits``), with the same hits.
 """
 
 from __future__ import annotations
@@ -25,6 +28,11 @@ from tagloom.operators.patterns import WORD_CHARS
 # The compiled pattern and canonical map travel inside the plan; past this many keywords jobs
 # match by a join instead, with the same hits.
 MAX_KEYWORDS = 20_000
+# Characters of a keyword that the index of beginnings holds, if all keywords are as long.
+BEGINNING = 3
+
+# The only letter whose lower case is longer; it is held by a private-use character meanwhile.
+_DOTTED, _HELD = "\u0130", "\ue000"
 
 _WS = r"(?U)^\s+|\s+$"
 
@@ -34,6 +42,14 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _WS, "")
 
 
+def folded(text: Column) -> Column:
+    """Lower case with as many characters as before.
+
+    The capital dotted I stays as it is, and each sigma becomes the same one wherever it stands.
+    """
+    return F.translate(F.lower(F.translate(text, f"{_DOTTED}Σ", f"{_HELD}σ")), f"{_HELD}ς", f"{_DOTTED}σ")
+
+
 def parse_lines(lines: DataFrame, line: str = "line", order: str = "line_no") -> DataFrame:
     """``keyword`` / ``keyword=>canonical`` lines as ``(line_no, keyword, canonical)``.
 
@@ -98,8 +114,8 @@ def clean_names(lines: DataFrame, line: str = "line") -> DataFrame:
 
 @cache
 def _upper_forms() -> dict[str, str]:
-    """For each lower-case character, the other characters that lower-case to it."""
-    forms: dict[str, str] = {}
+    """For each folded character, the other characters that fold to it."""
+    forms: dict[str, str] = {"σ": "ς"}
     for ch in map(chr, range(sys.maxunicode + 1)):
         if ch.lower() != ch and len(ch.lower()) == 1:
             forms[ch.lower()] = forms.get(ch.lower(), "") + ch
@@ -144,7 +160,7 @@ class CompiledDictionary:
     """A dictionary collected once to the Spark driver and compiled to columns."""
 
     def __init__(self, dictionary: DataFrame):
-        rows = dictionary.select("keyword", "canonical").collect()
+        rows = dictionary.select(folded(F.col("keyword")).alias("keyword"), "canonical").collect()
         self.entries = {r["keyword"]: r["canonical"] for r in rows}
         self.pattern = dictionary_pattern(list(self.entries))
 
@@ -152,7 +168,7 @@ class CompiledDictionary:
         if not self.entries:
             return F.lit(None).cast("string")
         lookup = F.create_map(*[F.lit(x) for kv in self.entries.items() for x in kv])
-        return F.try_element_at(lookup, F.lower(matched))
+        return F.try_element_at(lookup, folded(matched))
 
     def hits(self, text: Column) -> Column:
         """Array of ``struct(start_pos, end_pos, matched, canonical)`` in text order."""
@@ -204,9 +220,21 @@ class CompiledDictionary:
         return F.coalesce(text.rlike(self.pattern), F.lit(False))
 
 
-def contains_keyword(df: DataFrame, text: str, dictionary: DataFrame, out: str = "has_keyword") -> DataFrame:
-    """Flags rows whose text contains any dictionary keyword as a whole word."""
-    return df.withColumn(out, CompiledDictionary(dictionary).contains_any(F.col(text)))
+def is_small(dictionary: DataFrame) -> bool:
+    """Whether a dictionary can be compiled into one pattern."""
+    return dictionary.limit(MAX_KEYWORDS + 1).count() <= MAX_KEYWORDS
+
+
+def contains_keyword(df: DataFrame, text: str, dictionary: DataFrame, out: str = "has_keyword", key: str = "row_key") -> DataFrame:
+    """Flags rows whose text contains any dictionary keyword as a whole word.
+
+    NULL and empty texts contain nothing. A dictionary too large for one pattern is joined by
+    ``key``; rows that share it are copies.
+    """
+    if is_small(dictionary):
+        return df.withColumn(out, CompiledDictionary(dictionary).contains_any(F.col(text)))
+    found = joined_hits(df.select(key, text).dropDuplicates([key]), text, dictionary, key).select(key, F.lit(True).alias(out))
+    return df.join(found, key, "left").withColumn(out, F.coalesce(out, F.lit(False)))
 
 
 def lookup_keyword(df: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
@@ -238,32 +266,27 @@ def replaced_from_hits(text: Column, hits: Column) -> Column:
 def joined_hits(messages: DataFrame, text: str, dictionary: DataFrame, key: str = "row_key") -> DataFrame:
     """The same hits as ``CompiledDictionary.hits``, for dictionaries of any size.
 
-    For every distinct keyword length, the substrings of that length that start and end at
-    a word boundary are candidates; they are equi-joined with the dictionary (Spark picks a
-    broadcast or a shuffle join by size), and each message's hits are folded left to right:
+    An index holds, for each beginning of a keyword, the lengths of the keywords that begin so.
+    The places of a text where a word can start are joined with it on their first characters,
+    and only substrings of those lengths that end at a word boundary are looked up in the dictionary.
+    Spark picks a broadcast or a shuffle join by size. Each message's hits are then folded left to right:
     at each start the longest hit wins and the scan resumes after it. Returns ``key`` and
     ``hits``, an array of ``struct(start_pos, end_pos, matched, canonical)`` (messages
-    without hits are left out). Case is ignored by lower-casing both sides; a text whose
-    lower-case form changes length is matched on its lower-case characters.
+    without hits are left out).
     """
-    lengths = [r["n"] for r in dictionary.select(F.length("keyword").alias("n")).distinct().collect() if r["n"]]
-    if not lengths:
+    entries = dictionary.select(folded(F.col("keyword")).alias("keyword"), "canonical").filter(F.length("keyword") > 0)
+    shortest = entries.agg(F.min(F.length("keyword"))).first()[0]
+    if shortest is None:
         return messages.limit(0).select(key, F.array().cast(
             "array<struct<start_pos:int,end_pos:int,matched:string,canonical:string>>").alias("hits"))
-    t = F.col(text)
+    size = min(shortest, BEGINNING)
+    index = entries.groupBy(F.left("keyword", F.lit(size)).alias("_begin")).agg(F.collect_set(F.length("keyword")).alias("_lengths"))
+    t, low = F.col(text), F.col("_low")
     word = f"[{WORD_CHARS}]"
-    starts = messages.select(key, text, F.lower(t).alias("_low")).filter(F.length(t) > 0).select(
-        key,
-        text,
-        "_low",
-        F.explode(
-            F.filter(
-                F.sequence(F.lit(1), F.length(t)),
-                lambda i: (i == 1) | ~F.substring(t, i - 1, 1).rlike(word),
-            )
-        ).alias("_i"),
-    )
-    cands = starts.select(key, text, "_low", "_i", F.explode(F.array(*[F.lit(n) for n in sorted(lengths)])).alias("_n"))
+    starts = F.filter(F.sequence(F.lit(1), F.length(t)), lambda i: (i == 1) | ~F.substring(t, i - 1, 1).rlike(word))
+    starts = messages.filter(F.length(t) > 0).select(key, text, folded(t).alias("_low"), F.explode(starts).alias("_i"))
+    begun = starts.withColumn("_begin", F.substring(low, F.col("_i"), F.lit(size))).join(index, "_begin")
+    cands = begun.select(key, text, "_low", "_i", F.explode("_lengths").alias("_n"))
     end = F.col("_i") + F.col("_n")
     cands = cands.filter(
         (end - 1 <= F.length(t)) & ((end - 1 == F.length(t)) | ~F.substring(t, end, 1).rlike(word))
@@ -272,9 +295,9 @@ def joined_hits(messages: DataFrame, text: str, dictionary: DataFrame, key: str
         (F.col("_i") - 1).cast("int").alias("start_pos"),
         (end - 1).cast("int").alias("end_pos"),
         F.substring(t, F.col("_i"), F.col("_n")).alias("matched"),
-        F.substring(F.col("_low"), F.col("_i"), F.col("_n")).alias("keyword"),
+        F.substring(low, F.col("_i"), F.col("_n")).alias("keyword"),
     )
-    found = cands.join(dictionary.select("keyword", "canonical"), "keyword")
+    found = cands.join(entries, "keyword")
     grouped = found.groupBy(key).agg(
         F.array_sort(
             F.collect_list(

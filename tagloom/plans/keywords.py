@@ -51,7 +51,7 @@ def message_hits(spark: SparkSession, root: str, extra: list[str] | None = None)
     d = dictionary(spark, root)
     extra = extra or []
     msgs = scan_all(spark, root).select("row_key", "msg", *extra)
-    if d.limit(kw.MAX_KEYWORDS + 1).count() <= kw.MAX_KEYWORDS:
+    if kw.is_small(d):
         compiled = kw.CompiledDictionary(d)
         found = once(msgs, {"hits": compiled.hits(F.col("msg"))}).filter(F.size("hits") > 0)
         return found.select("row_key", "hits", *extra).dropDuplicates(["row_key"])
@@ -74,7 +74,7 @@ def keyword_spans(spark: SparkSession, root: str) -> DataFrame:
 def replace_keywords(spark: SparkSession, root: str) -> DataFrame:
     """Each message with every hit replaced by its canonical name."""
     d = dictionary(spark, root)
-    if d.limit(kw.MAX_KEYWORDS + 1).count() <= kw.MAX_KEYWORDS:
+    if kw.is_small(d):
         compiled = kw.CompiledDictionary(d)
         msgs = _messages(spark, root, ["row_key", "msg"]).filter(F.col("msg").isNotNull())
         return msgs.select("row_key", compiled.replaced(F.col("msg")).alias("replaced"))
@@ -104,6 +104,21 @@ def lookup_keyword(spark: SparkSession, root: str) -> DataFrame:
     return kw.lookup_keyword(msgs, "app_name", dictionary(spark, root)).select("row_key", "app_name", "canonical", "found")
 
 
+def contains_keyword(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the text or the raw sender of each received or typed message holds a dictionary keyword.
+
+    These are the messages worth structuring. Typed messages have no sender; a key in both
+    tables counts as received.
+    """
+    received = scan_all(spark, root).select("row_key", "msg", "suspected_app_name", F.lit(0).alias("typed"))
+    typed = read_table(spark, root, "typed_messages").select("row_key", "msg", F.lit(None).cast("string"), F.lit(1))
+    d = dictionary(spark, root)
+    flagged = kw.contains_keyword(received.union(typed), "msg", d, "in_msg")
+    flagged = kw.contains_keyword(flagged, "suspected_app_name", d, "in_sender")
+    first = flagged.groupBy("row_key").agg(F.min(F.struct("typed", "in_msg", "in_sender")).alias("first"))
+    return first.select("row_key", "first.in_msg", "first.in_sender")
+
+
 def fuzzy_keywords(spark: SparkSession, root: str, max_cost: int = 1) -> DataFrame:
     """Dictionary keywords found within ``max_cost`` edits of a word span of the text."""
     return fuzzy_hits(scan_all(spark, root), "msg", dictionary(spark, root), max_cost)

@@ -6,20 +6,22 @@ rows across partitions so a hot partition is split over several tasks, and cap r
 file so file sizes follow row counts.
 
 Replacing a scope clears exactly the partitions the caller asked for, including those
-where the new run has no rows, and leaves every other partition alone: the target's
-partition list is read from the catalog, the partitions in scope are dropped in one
-statement, and the new rows are appended.
+where the new run has no rows, and leaves every other partition alone.
 """
 
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
+from urllib.parse import unquote
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_FILE = 16_000_000
 DEFAULT_FORMAT = "parquet"
+OUTSIDE = "a new row lies outside the partitions to replace: "
 
 
 def sql_literal(value) -> str:
@@ -90,8 +92,6 @@ def partitions(spark: SparkSession, table: str, by: list[str]) -> DataFrame:
 
 
 def _unescape(value: str) -> str | None:
-    from urllib.parse import unquote
-
     return None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
 
 
@@ -126,38 +126,54 @@ def replace_partitions(
 
     ``scope`` is a predicate over the partition columns. Partitions in scope that get no new
     row end up empty; partitions out of scope are untouched. Rows of ``df`` outside the
-    scope are an error, since they would land in partitions nobody asked to replace.
+    scope fail the write, since they would land in partitions nobody asked to replace.
 
-    The new rows are computed into a table of their own first, so a run that fails leaves the
-    old partitions as they were. Partitions with new rows are then overwritten, and the rest of
-    the scope is dropped.
+    Rows are written once: Spark puts the new files in place of the old ones when all tasks are
+    done, so a run that fails leaves the old partitions as they were, and ``df`` may read
+    ``table`` itself. Partitions in scope that hold only files from before are then dropped.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
         create_like(df, table, by, fmt)
-    columns = spark.table(table).columns
-    staged_t = f"{table}_staged_{run_id()}"
-    df.select(*columns).write.format(fmt).saveAsTable(staged_t)
-    staged = spark.table(staged_t)
-    new = staged.select(*by).distinct()
-    outside = new.filter(~F.coalesce(scope, F.lit(False))).first()
-    if outside is None:
-        old = {tuple(r) for r in partitions(spark, table, by).filter(scope).collect()}
-        mode = "spark.sql.sources.partitionOverwriteMode"
-        before = spark.conf.get(mode)
-        spark.conf.set(mode, "dynamic")
+    before = set(spark.table(table).filter(scope).inputFiles())
+    place = F.to_json(F.struct(*by))
+    outside = F.raise_error(F.concat(F.lit(OUTSIDE), place))
+    checked = F.when(F.coalesce(scope, F.lit(False)), F.col(by[0])).otherwise(outside)
+    rows = df.select(*(checked.alias(c) if c == by[0] else F.col(c) for c in spark.table(table).columns))
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         try:
-            sized(staged, by).write.option("maxRecordsPerFile", rows_per_file).insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set(mode, before)
-        kept = {tuple(None if v is None else str(v) for v in r) for r in new.collect()}
-        drop_partitions(spark, table, sorted(old - kept, key=str), by)
-    spark.sql(f"DROP TABLE {quote_name(staged_t)}")
-    if outside is not None:
-        raise ValueError(f"new rows lie outside the partitions to replace: {outside.asDict()}")
+            sized(rows, by).write.option("maxRecordsPerFile", rows_per_file).insertInto(table, overwrite=True)
+        except PySparkException as error:
+            if OUTSIDE in str(error):
+                raise ValueError(str(error)) from error
+            raise
+    left = before & set(spark.table(table).filter(scope).inputFiles())
+    drop_partitions(spark, table, sorted({_partition_of(path, by) for path in left}, key=str), by)
     return spark.table(table)
 
 
+def _partition_of(path: str, by: list[str]) -> tuple:
+    """The partition values in the folders of a file's address."""
+    values = dict(part.split("=", 1) for part in unquote(path).split("/") if "=" in part)
+    return tuple(_unescape(values[c]) for c in by)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]):
+    """The session with other settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield spark
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def write_snapshot(
     df: DataFrame, table: str, as_of: str, by: str = "dt", fmt: str = DEFAULT_FORMAT
 ) -> DataFrame:

@@ -6,10 +6,12 @@ checkpoint, so a restart neither loses nor repeats rows. ``availableNow`` proces
 there and stops, which suits scheduled runs; the same query runs continuously with a
 processing-time trigger.
 
-Stateful pieces: redelivered copies are dropped with keyed state of seen ``row_key``s (no
-time bound, so the state keeps every key; use the RocksDB state store at scale). Daily label
-reach keeps exact per-(day, label, person) deltas per micro-batch in a table, rewritten
-idempotently by batch id, and recomputes only the days a batch touched.
+Stateful pieces: redelivered copies are dropped with keyed state of seen ``row_key``s. There is
+no time bound, so the state keeps every key, on the executors' disks (RocksDB) with its changes
+in the checkpoint. Daily label reach keeps exact per-(day, label, person) deltas per micro-batch
+in a table, rewritten idempotently by batch id, and recomputes only the days a batch touched.
+Feed ingestion keeps a table of what has landed of each file, and reads a file's lines once,
+when it becomes complete.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ from tagloom.sources import sinks
 from tagloom.sources.tables import MESSAGE_COLUMNS, PARTITION_COLUMNS, table_path
 
 FILES_PER_BATCH = 100
+#: Tasks that write each output partition of a stream with state.
+WRITERS = 4
+#: Keeps state on the executors' disks instead of in their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,20 +62,22 @@ def _locations(spark: SparkSession, target: str | None, default: str, checkpoint
     return target, checkpoint
 
 
-def append_stream(rows: DataFrame, target: str, checkpoint: str, by: list[str]) -> None:
+def append_stream(rows: DataFrame, target: str, checkpoint: str, by: list[str], writers: int | None = None) -> None:
     """Append a stream to a partitioned table; process what is available, then stop.
 
-    Each micro-batch is grouped by output partition first, so a partition gets one file
-    per micro-batch instead of one per task.
+    Each micro-batch is grouped by output partition first. Without state, Spark measures the
+    groups and splits large ones over several tasks. A stream with state can't be planned
+    again while it runs, so there ``writers`` tasks share each output partition.
     """
-    query = (
-        rows.repartition(*by).writeStream.format(sinks.DEFAULT_FORMAT)
-        .outputMode("append")
-        .partitionBy(*by)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .toTable(target)
-    )
+    settings = {"spark.sql.adaptive.streaming.stateless.enabled": "true"}
+    if writers:
+        settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+        grouped = rows.repartition(*by, F.pmod(F.xxhash64("row_key"), F.lit(writers)))
+    else:
+        grouped = rows.hint("rebalance", *by)
+    writer = grouped.writeStream.format(sinks.DEFAULT_FORMAT).outputMode("append").partitionBy(*by)
+    with sinks.session_settings(rows.sparkSession, settings):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).toTable(target)
     query.awaitTermination()
 
 
@@ -97,14 +105,35 @@ def stream_behaviors(spark: SparkSession, root: str, target: str | None = None,
     return spark.table(target).select(*BEHAVIOR_COLUMNS)
 
 
+def first_seen(spark: SparkSession, root: str, name: str, target: str, checkpoint: str, columns: dict | None = None, writers: int = WRITERS) -> None:
+    """Append the rows of a message folder whose ``row_key`` no earlier row had, with more ``columns``.
+
+    The checkpoint holds all keys seen, so a later call goes on from them, with the same
+    folder or another one.
+    """
+    rows = message_stream(spark, root, name).select(*MESSAGE_COLUMNS).dropDuplicates(["row_key"])
+    append_stream(rows.withColumns(columns or {}), target, checkpoint, PARTITION_COLUMNS, writers)
+
+
 def stream_dedup_messages(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Emit each row_key the first time it is seen, however late a copy arrives."""
     target, checkpoint = _locations(spark, target, "stream_messages_dedup", checkpoint)
-    rows = message_stream(spark, root).select(*MESSAGE_COLUMNS).dropDuplicates(["row_key"])
-    append_stream(rows, target, checkpoint, PARTITION_COLUMNS)
+    first_seen(spark, root, "messages", target, checkpoint)
     return spark.table(target).select(*MESSAGE_COLUMNS)
 
 
+def stream_dedup_messages_restart(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Dedup over two message folders in two runs of one stream; ``run`` tells which run emitted a row.
+
+    The second run starts from the first one's checkpoint, so late copies of messages seen
+    before the restart stay out.
+    """
+    target, checkpoint = _locations(spark, target, "stream_messages_runs", checkpoint)
+    for run, name in enumerate(("messages", "messages_late"), 1):
+        first_seen(spark, root, name, target, checkpoint, {"run": F.lit(run)})
+    return spark.table(target).select(*MESSAGE_COLUMNS, "run")
+
+
 def stream_label_reach(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Running exact daily reach per label, late batches included.
 
@@ -156,51 +185,27 @@ def stream_label_reach(spark: SparkSession, root: str, target: str | None = None
 def stream_feed_ingest(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Load feed files as their completion markers appear, each file exactly once.
 
-    Landed lines are staged per micro-batch (idempotently, by batch id). After each batch,
-    complete files that are not yet in the ledger are checked: accepted ones rebuild their
-    (feed, dt) partitions from every accepted complete file of those partitions, rejected
-    ones go to a quarantine table. Rebuilding from the staged lines makes a replayed batch
-    harmless.
+    A micro-batch keeps its lines in a landing table and notes what it held of each file. Files
+    that this completes are loaded from the batches that hold their lines; those with a wrong
+    header are listed in a quarantine table. All tables are partitioned by batch, so a replayed
+    batch rewrites its own rows.
     """
     target, checkpoint = _locations(spark, target, "feed_rows", checkpoint)
-    staged_t, ledger_t, quarantine_t = f"{target}_landing", f"{target}_ledger", f"{target}_quarantine"
-    source = table_stream(spark, root, "feed_lines")
-    out_cols = ["feed", "dt", "file", "line_no", "fields"]
+    landing_t, parts_t, quarantine_t = f"{target}_landing", f"{target}_files", f"{target}_quarantine"
+    columns = ["feed", "dt", "file", "line_no", "fields"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        scope = F.col("batch_id") == F.lit(batch_id)
-        sinks.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), staged_t, scope, ["batch_id"])
-        lines = session.table(staged_t).drop("batch_id").dropDuplicates(["path", "line_no"])
-        files = feeds.checked_files(lines, feeds.landed_files(lines))
-        if sinks.table_exists(session, ledger_t):
-            files_new = files.join(session.table(ledger_t).select("path"), "path", "left_anti")
-        else:
-            files_new = files
-        new = files_new.select("path", "feed", "dt", "file", "accepted").collect()
-        if not new:
-            return
-        rejected = [(r["path"], r["feed"], r["dt"], r["file"]) for r in new if not r["accepted"]]
-        if rejected:
-            q = session.createDataFrame(rejected, "path string, feed string, dt string, file string")
-            if not sinks.table_exists(session, quarantine_t):
-                sinks.create_like(q, quarantine_t, None)
-            sinks.append_rows(q, quarantine_t)
-        parts = sorted({(r["feed"], r["dt"]) for r in new if r["accepted"] and r["feed"] in feeds.FEED_HEADERS})
-        for feed in sorted({f for f, _ in parts}):
-            days = [d for f, d in parts if f == feed]
-            chosen = files.filter(F.col("accepted") & (F.col("feed") == feed) & F.col("dt").isin(*days)).select("path", "feed", "dt", "file")
-            data = lines.filter(F.col("line_no") > 1).join(chosen.select("path"), "path", "left_semi")
-            rows = feeds.field_array(data, feed).join(chosen, "path").select(*out_cols)
-            scope_p = (F.col("feed") == F.lit(feed)) & F.col("dt").isin(*days)
-            sinks.replace_partitions(rows, target, scope_p, ["feed", "dt"])
-        ledger = session.createDataFrame([(r["path"], batch_id) for r in new], "path string, batch_id long")
-        if not sinks.table_exists(session, ledger_t):
-            sinks.create_like(ledger, ledger_t, None)
-        sinks.append_rows(ledger, ledger_t)
-
-    query = source.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        session, own = batch.sparkSession, F.col("batch_id") == batch_id
+        keep = lambda rows, table, by: sinks.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), table, own, [*by, "batch_id"])
+        landing = keep(batch, landing_t, [])
+        files = feeds.complete_files(keep(feeds.landed_parts(landing.filter(own)), parts_t, []), batch_id)
+        keep(files.filter("not accepted and not loaded").select("path", "feed", "dt", "file", "header"), quarantine_t, [])
+        rows = feeds.due_lines(landing, files, batch_id)
+        fields = feeds.fields_by_feed(F.col("feed"), F.col("line")).alias("fields")
+        keep(rows.select("feed", "dt", "file", F.col("line_no").cast("int").alias("line_no"), fields), target, ["feed", "dt"])
+
+    query = table_stream(spark, root, "feed_lines").writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if not sinks.table_exists(spark, target):
         return spark.createDataFrame([], "feed string, dt string, file string, line_no int, fields array<string>")
-    return spark.table(target).select(*out_cols)
+    return spark.table(target).select(*columns)
