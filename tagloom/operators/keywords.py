@@ -275,27 +275,27 @@ def joined_hits(messages: DataFrame, text: str, dictionary: DataFrame, key: str
     without hits are left out).
     """
     entries = dictionary.select(folded(F.col("keyword")).alias("keyword"), "canonical").filter(F.length("keyword") > 0)
-    shortest = entries.agg(F.min(F.length("keyword"))).first()[0]
-    if shortest is None:
+    sizes = entries.agg(F.min(F.length("keyword")).alias("shortest"), F.max(F.length("keyword")).alias("longest")).first()
+    if sizes["shortest"] is None:
         return messages.limit(0).select(key, F.array().cast(
             "array<struct<start_pos:int,end_pos:int,matched:string,canonical:string>>").alias("hits"))
-    size = min(shortest, BEGINNING)
+    size = min(sizes["shortest"], BEGINNING)
     index = entries.groupBy(F.left("keyword", F.lit(size)).alias("_begin")).agg(F.collect_set(F.length("keyword")).alias("_lengths"))
-    t, low = F.col(text), F.col("_low")
+    t, at, near = F.col(text), F.col("_at"), F.col("_near")
     word = f"[{WORD_CHARS}]"
     starts = F.filter(F.sequence(F.lit(1), F.length(t)), lambda i: (i == 1) | ~F.substring(t, i - 1, 1).rlike(word))
-    starts = messages.filter(F.length(t) > 0).select(key, text, folded(t).alias("_low"), F.explode(starts).alias("_i"))
-    begun = starts.withColumn("_begin", F.substring(low, F.col("_i"), F.lit(size))).join(index, "_begin")
-    cands = begun.select(key, text, "_low", "_i", F.explode("_lengths").alias("_n"))
-    end = F.col("_i") + F.col("_n")
-    cands = cands.filter(
-        (end - 1 <= F.length(t)) & ((end - 1 == F.length(t)) | ~F.substring(t, end, 1).rlike(word))
-    ).select(
+    # Only as much text as a keyword and the character after it can take goes into the joins.
+    ahead = F.transform(starts, lambda i: F.struct(i.alias("_at"), F.substring(t, i, F.lit(sizes["longest"] + 1)).alias("_near")))
+    begun = messages.filter(F.length(t) > 0).select(key, F.inline(ahead)).withColumn("_begin", folded(F.left(near, F.lit(size))))
+    cands = begun.join(index, "_begin").select(key, "_at", "_near", F.explode("_lengths").alias("_n"))
+    cands = cands.filter((F.length(near) >= F.col("_n")) & ~F.substring(near, F.col("_n") + 1, F.lit(1)).rlike(word))
+    matched = F.left(near, F.col("_n"))
+    cands = cands.select(
         key,
-        (F.col("_i") - 1).cast("int").alias("start_pos"),
-        (end - 1).cast("int").alias("end_pos"),
-        F.substring(t, F.col("_i"), F.col("_n")).alias("matched"),
-        F.substring(low, F.col("_i"), F.col("_n")).alias("keyword"),
+        (at - 1).cast("int").alias("start_pos"),
+        (at - 1 + F.col("_n")).cast("int").alias("end_pos"),
+        matched.alias("matched"),
+        folded(matched).alias("keyword"),
     )
     found = cands.join(entries, "keyword")
     grouped = found.groupBy(key).agg(
