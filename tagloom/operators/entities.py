@@ -108,42 +108,31 @@ def rule_coverage(
 ) -> DataFrame:
     """Per rule: rows gated, triggered, vetoed, won and extracted, in one scan.
 
-    Each row contributes one count per rule through ``count_if``; the per-rule totals are
-    then unpivoted with ``inline``, so the scan runs once whatever the pack size.
+    Each row gets a string with one digit per rule: 0 not gated, 1 gated, 2 triggered but vetoed, 3
+    passing. So every pattern runs once a row at most. Rows are counted by that string first, since
+    few differ, and only the distinct ones are taken apart by rule.
     """
+    if not rules:
+        return df.sparkSession.createDataFrame([], "id int, rule_id string, gated long, triggered long, vetoed long, won long, extracted long")
     t, a, r = F.col(text), F.col(app), F.col(raw)
-    base = once(df, {"rule_pos": winner_index(rules, t, a, r)})
-    w = F.col("rule_pos")
-    aggs = []
-    for i, rule in enumerate(rules, 1):
-        g = gate(rule, a, r)
-        trig = g & found(t, rule.trigger)
-        vet = trig & (found(t, rule.veto) if rule.veto is not None else F.lit(False))
-        won = F.coalesce(w == i, F.lit(False))
-        ext = won & (F.length(F.regexp_extract(t, to_java(rule.capture), rule.group)) > 0)
-        aggs += [
-            F.count_if(g).alias(f"g{i}"),
-            F.count_if(trig).alias(f"t{i}"),
-            F.count_if(vet).alias(f"v{i}"),
-            F.count_if(won).alias(f"w{i}"),
-            F.count_if(F.coalesce(ext, F.lit(False))).alias(f"e{i}"),
-        ]
-    totals = base.agg(*aggs)
-    per_rule = F.array(
-        *[
-            F.struct(
-                F.lit(rule.id).alias("id"),
-                F.lit(rule.rule_id).alias("rule_id"),
-                F.col(f"g{i}").alias("gated"),
-                F.col(f"t{i}").alias("triggered"),
-                F.col(f"v{i}").alias("vetoed"),
-                F.col(f"w{i}").alias("won"),
-                F.col(f"e{i}").alias("extracted"),
-            )
-            for i, rule in enumerate(rules, 1)
-        ]
+
+    def outcome(rule: EntityRule) -> Column:
+        vetoed = found(t, rule.veto) if rule.veto is not None else F.lit(False)
+        return F.when(~gate(rule, a, r), "0").when(~found(t, rule.trigger), "1").when(vetoed, "2").otherwise("3")
+
+    seen = once(df, {"_outcomes": F.concat(*map(outcome, rules))})
+    seen = seen.withColumn("_won", F.nullif(F.instr("_outcomes", "3"), F.lit(0)))
+    extracted = F.coalesce(F.length(captured(rules, F.col("_won"), t)) > 0, F.lit(False))
+    kinds = seen.groupBy("_outcomes", "_won", extracted.alias("_extracted")).agg(F.count(F.lit(1)).alias("n"))
+    each = kinds.select("_won", "_extracted", "n", F.posexplode(F.split("_outcomes", "")).alias("pos", "digit"))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    won = F.col("_won") == F.col("pos") + 1
+    counts = each.groupBy("pos").agg(
+        total(F.col("digit") >= "1").alias("gated"), total(F.col("digit") >= "2").alias("triggered"), total(F.col("digit") == "2").alias("vetoed"),
+        total(won).alias("won"), total(won & F.col("_extracted")).alias("extracted"),
     )
-    return totals.select(F.inline(per_rule))
+    names = df.sparkSession.createDataFrame([(i, rule.id, rule.rule_id) for i, rule in enumerate(rules)], "pos int, id int, rule_id string")
+    return names.join(counts, "pos", "left").drop("pos").fillna(0)
 
 
 def rule_residual(
