@@ -89,9 +89,11 @@ def secret_spans(text: str | None) -> list[Span]:
     spans = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 12]
     spans += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEXADECIMAL.finditer(text)]
-    known = sorted(spans)
+    known, at, covered = sorted(spans), 0, 0
     for m in CANDIDATE.finditer(text):
-        if high_entropy(m[0]) and not any(start <= m.start() and m.end() <= end for start, _, end in known):
+        while at < len(known) and known[at][0] <= m.start():
+            covered, at = max(covered, known[at][2]), at + 1
+        if m.end() > covered and high_entropy(m[0]):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
