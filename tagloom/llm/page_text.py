@@ -17,7 +17,8 @@ from __future__ import annotations
 import html
 import random
 import re
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Container, Iterable
 from functools import partial
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tagloom.llm.store import by_batch
 from tagloom.llm.text import column_values
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|=|[^>=]+)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Tags that don't end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -41,10 +42,12 @@ SELF_CLOSING = set("p li dt dd tr td th option".split())
 Block = tuple[tuple[str, ...], int, int, str]
 
 
-def blocks(page: str | None) -> list[Block]:
-    """The leaf blocks of a page that have text, in order."""
+def blocks(page: str | None, known: Container[str] | None = None) -> list[Block]:
+    """The leaf blocks of a page that have text, in order; with ``known``, other marks are left out."""
     page, found = page or "", []
+    #: Open tags, each with the marks of all tags around it, and where tags of each name are open.
     stack: list[tuple[str, tuple[str, ...]]] = []
+    open_at: defaultdict[str, list[int]] = defaultdict(list)
     parts: list[str] = []
     links, at = 0, 0
 
@@ -52,8 +55,7 @@ def blocks(page: str | None) -> list[Block]:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            marks = tuple(dict.fromkeys(mark for _, marks in stack for mark in marks))
-            found.append((marks, len(text), min(links, len(text)), text))
+            found.append((stack[-1][1] if stack else (), len(text), min(links, len(text)), text))
         parts.clear()
         links = 0
 
@@ -62,7 +64,7 @@ def blocks(page: str | None) -> list[Block]:
         text = page[at : tag.start() if tag else len(page)]
         if text:
             parts.append(text)
-            links += len(text) * any(name == "a" for name, _ in stack)
+            links += len(text) * bool(open_at["a"])
         if not tag:
             break
         at = tag.end()
@@ -78,14 +80,17 @@ def blocks(page: str | None) -> list[Block]:
         if name in UNREAD and not closing:
             end = re.compile(rf"</{name}\b[^>]*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif closing or name in SELF_CLOSING and any(open_ == name for open_, _ in stack):
-            place = max((i for i, (open_, _) in enumerate(stack) if open_ == name), default=len(stack))
-            barrier = max((i for i, (open_, _) in enumerate(stack) if open_ in ("ul", "ol", "dl", "table")), default=-1)
-            if closing or place > barrier:
-                del stack[place:]
+        elif open_at[name] and (closing or name in SELF_CLOSING):
+            place = open_at[name][-1]
+            if closing or place > max(open_at[outer][-1] if open_at[outer] else -1 for outer in ("ul", "ol", "dl", "table")):
+                while len(stack) > place:
+                    open_at[stack.pop()[0]].pop()
         if not closing and name not in VOID and name not in UNREAD:
             words = (w for m in NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w) if tag[3] else ()
-            stack.append((name, (f"<{name}>", *words)))
+            around = stack[-1][1] if stack else ()
+            new = [mark for mark in dict.fromkeys((f"<{name}>", *words)) if mark not in around and (known is None or mark in known)]
+            open_at[name].append(len(stack))
+            stack.append((name, (*around, *new) if new else around))
     end_block()
     return found
 
@@ -161,7 +166,7 @@ class BlockField:
         return path[::-1]
 
     def main_text(self, page: str | None) -> str:
-        found = blocks(page)
+        found = blocks(page, self.index)
         return "\n".join(block[3] for block, label in zip(found, self.labels(found)) if label)
 
 
