@@ -9,7 +9,9 @@ several offsets add up, so an added or dropped word doesn't hide the rest.
 Only DataFrame functions run here. Words are split at ASCII white space and lower-cased.
 Passages of up to 24 words are found wherever the changed words stand, as long as four in five
 are left. Null or empty texts match nothing, and neither do passages of one or two words, which
-stand in any text. Rows repeated under one id give one result. Other columns are ignored.
+stand in any text. Each row is checked alone, also where ids are null or shared; an id and a
+passage that meet in several rows give one result, with the greatest overlap. Other columns are
+ignored.
 """
 
 from __future__ import annotations
@@ -48,7 +50,9 @@ def spaced_windows(coded: DataFrame, key: str, place: str, masks: list[tuple[int
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, overlap: float = 0.8) -> DataFrame:
     """(doc_id, item_id, item_words, overlap) for each passage of which a document holds at least ``overlap``."""
-    items = written(benchmark.select("item_id", word_codes("text").alias("item")).dropDuplicates(["item_id"]), "items")
+    own = lambda key: (F.col(key).alias("name"), "text", F.xxhash64(key, "text").alias(key))
+    documents = documents.select(*own("doc_id"))
+    items = written(benchmark.select(*own("item_id")).select("item_id", F.col("name").alias("item_name"), word_codes("text").alias("item")).dropDuplicates(["item_id"]), "items")
     least = reduce(lambda low, n: F.when(F.size("item") >= n, n).otherwise(low), sorted(MASKS), F.lit(0))
     coded = items.select("item_id", F.col("item").alias("codes"), least.alias("least"))
     used = [row["least"] for row in coded.select("least").distinct().collect() if row["least"]] or [LONG]
@@ -57,14 +61,15 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, overlap: float = 0.
     hits = found.join(sized(written(tests, "tests")), "seed").select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
     hits = written(hits.distinct(), "hits")
 
-    hit_documents = only(documents.select("doc_id", "text"), hits.select("doc_id").distinct()).dropDuplicates(["doc_id"])
-    laid = hits.join(hit_documents.select("doc_id", word_codes("text").alias("codes")), "doc_id").join(items, "item_id")
+    hit_documents = only(documents, hits.select("doc_id").distinct()).dropDuplicates(["doc_id"])
+    laid = hits.join(hit_documents.select("doc_id", "name", word_codes("text").alias("codes")), "doc_id").join(items, "item_id")
     same = F.expr("filter(sequence(0, size(item) - 1), i -> get(codes, i + shift) = item[i])")
     near = F.expr(f"if(size(item) < {LONG}, array(2 * floor(shift / (2 * size(item))), 2 * floor(shift / (2 * size(item)) + 0.5) + 1), array(0L))")
-    places = laid.select("doc_id", "item_id", F.size("item").alias("item_words"), same.alias("same"), F.explode(near).alias("near"))
-    covered = places.groupBy("doc_id", "item_id", "item_words", "near").agg(F.size(F.array_distinct(F.flatten(F.collect_set("same")))).alias("words"))
-    covered = covered.groupBy("doc_id", "item_id", "item_words").agg(F.max("words").alias("words"))
-    return covered.select("doc_id", "item_id", "item_words", (F.col("words") / F.col("item_words")).alias("overlap")).filter(F.col("overlap") >= overlap)
+    pair = ["doc_id", "name", "item_id", "item_name", "item_words"]
+    places = laid.withColumn("item_words", F.size("item")).select(*pair, same.alias("same"), F.explode(near).alias("near"))
+    covered = places.groupBy(*pair, "near").agg((F.size(F.array_distinct(F.flatten(F.collect_set("same")))) / F.col("item_words")).alias("overlap"))
+    best = covered.filter(F.col("overlap") >= overlap).groupBy(F.col("name").alias("doc_id"), F.col("item_name").alias("item_id"))
+    return best.agg(F.max(F.struct("overlap", "item_words")).alias("best")).select("doc_id", "item_id", "best.item_words", "best.overlap")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
