@@ -1,10 +1,10 @@
 """Shards of bounded size by extendible hashing.
 
-A directory is indexed by the first bits of a document's hash. It starts with as many bits as
-the data need on average, and a bucket over the byte limit is split on its next bit, again and
-again, until it fits; all others stay whole. Bucket sizes come from one aggregation over hash
-prefixes a few bits longer, from which the sizes of all shorter ones are summed up. If a bucket
-is still too large at that length, more bits are taken.
+A directory is indexed by the first bits of a document's hash. It starts as one bucket, and a
+bucket over the byte limit is split on its next bit, again and again, until it fits; all others
+stay whole. Bucket sizes come from one aggregation over hash prefixes about as long as the data
+need, from which the sizes of all shorter ones are summed up. Only the documents of buckets that
+are still too large at that length are summed again, by more bits.
 
 A bucket whose documents all have one hash can't be split further. That is a single document
 over the limit, or rows that repeat a ``doc_id``; its ``shard_bytes`` shows the excess.
@@ -15,12 +15,13 @@ Other columns are ignored.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil, log2
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm.store import written
+from tagloom.llm.store import sized, written
 
 SHARD_BYTES = 8 << 20
 #: Bits by which the directory can grow in one pass.
@@ -32,17 +33,20 @@ def shards(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     code = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS)
     rows = written(documents.select("doc_id", code.alias("code"), F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes")), "sizes")
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
-    first = max(0, ceil(log2(max(1, total / limit))) - 1)
-    last = first
+    first, last, left, placed = 0, ceil(log2(max(1, total / limit))) + 2, rows, []
     while True:
-        last = min(last + GROWTH, HASH_BITS)
-        buckets = written(leaves(rows, first, last, limit), "buckets")
-        if last == HASH_BITS or buckets.filter(f"shard_bytes > {limit} and low < high").isEmpty():
+        buckets = written(leaves(left, first, last, limit), "buckets")
+        cell = F.shiftright("code", HASH_BITS - last)
+        full = buckets.filter(f"shard_bytes > {limit} and low < high and {last} < {HASH_BITS}")
+        done = full.isEmpty()
+        fitting = buckets if done else buckets.join(full.select("cell"), "cell", "left_anti")
+        placed.append(rows.withColumn("cell", cell).join(fitting, "cell"))
+        if done:
             break
-    rows = rows.withColumn("cell", F.shiftright("code", HASH_BITS - last))
-    placed = rows.join(buckets, "cell")
+        left = left.withColumn("cell", cell).join(sized(full.select("cell")), "cell", "left_semi").drop("cell")
+        first, last = last, min(last + GROWTH, HASH_BITS)
     shard = F.when(F.col("depth") == 0, "").otherwise(F.lpad(F.conv(F.col("prefix").cast("string"), 10, 2), F.col("depth"), F.lit("0")))
-    return placed.select("doc_id", "n_bytes", shard.alias("shard"), "depth", "shard_bytes")
+    return reduce(DataFrame.union, placed).select("doc_id", "n_bytes", shard.alias("shard"), "depth", "shard_bytes")
 
 
 def leaves(rows: DataFrame, first: int, last: int, limit: int) -> DataFrame:
@@ -58,8 +62,8 @@ def leaves(rows: DataFrame, first: int, last: int, limit: int) -> DataFrame:
 
 def write_shards(documents: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
     """The documents as Parquet, one folder for each shard under ``path``."""
-    place = shards(documents, limit).select("doc_id", "shard").distinct()
-    documents.join(place, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+    place = shards(documents, limit).select(F.col("doc_id").alias("_placed"), "shard").distinct()
+    documents.join(place, F.col("doc_id").eqNullSafe(F.col("_placed"))).drop("_placed").repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
