@@ -1,11 +1,14 @@
 """Fuzzy keyword search: dictionary keywords within an edit budget of a span of text.
 
 A keyword may be misspelt by up to ``max_cost`` edits, but keeps at least one of its characters.
+With ``per_edit``, each edit also needs that many characters of the keyword, so that short names
+aren't found in unlike words; by default there is no such limit.
 Spans follow the whole-word rules of the exact search, and neither begin nor end with white space.
 
 A keyword with ``b`` allowed edits is cut into ``b + 1`` pieces. Each edit touches at most one
-of them, so every hit holds one piece unchanged. Pieces are joined with the places where they
-occur in the text, and only the spans around such a place are compared with the keyword.
+of them, so every hit holds one piece unchanged. The scan picks the places of a text where a piece
+stands, and only the spans around such a place are compared with the keyword. A dictionary
+too large to travel in the plan is joined with all places instead, with the same hits.
 
 Where spans overlap, the one with the fewest edits wins, then the leftmost, the longest keyword,
 the alphabetically first and the shortest span. Without edits, these are the exact hits.
@@ -16,38 +19,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.operators.keywords import is_small
 from tagloom.operators.patterns import WORD_CHARS
 
 HITS = "array<struct<start_pos:int,end_pos:int,matched:string,keyword:string,canonical:string,distance:int>>"
 
 
-def keyword_pieces(dictionary: DataFrame, max_cost: int) -> DataFrame:
+def keyword_pieces(dictionary: DataFrame, max_cost: int, per_edit: int | None = None) -> DataFrame:
     """Each keyword's pieces: ``piece``, its 0-based ``piece_at``, and the edits ``allowed``."""
-    words = dictionary.filter(F.length("keyword") > 0).select(
-        "keyword", "canonical", F.least(F.lit(max_cost), F.length("keyword") - 1).alias("allowed")
-    )
+    most = [F.lit(max_cost), F.length("keyword") - 1] + ([F.floor(F.length("keyword") / per_edit).cast("int")] if per_edit else [])
+    words = dictionary.filter(F.length("keyword") > 0).select("keyword", "canonical", F.least(*most).alias("allowed"))
     numbered = words.select("*", F.explode(F.sequence(F.lit(0), F.col("allowed"))).alias("i"))
     start = "int({} * length(keyword) div (allowed + 1))"
     cut = numbered.select("keyword", "canonical", "allowed", F.expr(start.format("i")).alias("piece_at"), F.expr(start.format("(i + 1)")).alias("_end"))
     return cut.select("*", F.expr("substring(keyword, piece_at + 1, _end - piece_at)").alias("piece")).drop("_end")
 
 
-def candidate_spans(messages: DataFrame, text: str, dictionary: DataFrame, max_cost: int) -> DataFrame:
+def piece_places(text: Column, sizes: list[int], known: list[str] | None) -> Column:
+    """``struct(at, size)`` for each place where a piece may stand; with ``known`` pieces, only where one does."""
+    each = F.sequence(F.lit(1), F.length(text))
+
+    def places(size: int) -> Column:
+        own = None if known is None else [piece for piece in known if len(piece) == size]
+        held = each if own is None else F.filter(each, lambda i: F.lower(F.substring(text, i, F.lit(size))).isin(own))
+        return F.transform(held, lambda i: F.struct(i.alias("at"), F.lit(size).alias("size")))
+
+    return F.concat(*map(places, sizes)) if sizes else F.array().cast("array<struct<at:int,size:int>>")
+
+
+def candidate_spans(messages: DataFrame, text: str, dictionary: DataFrame, max_cost: int, per_edit: int | None = None) -> DataFrame:
     """Every span within a keyword's edits: ``row_key`` and the fields of a hit.
 
     Rows carry the surroundings of a place, as long as the longest keyword needs, not the text.
     """
-    pieces = keyword_pieces(dictionary, max_cost)
+    pieces = keyword_pieces(dictionary, max_cost, per_edit)
     sizes = pieces.agg(F.collect_set(F.length("piece")).alias("sizes"), F.max(F.length("keyword")).alias("longest")).first()
+    known = [r["piece"] for r in pieces.select("piece").distinct().collect()] if is_small(dictionary) else None
     reach = (sizes["longest"] or 0) + max_cost + 1
     t = F.col(text)
-    places = messages.filter(F.length(t) > 0).select("row_key", text, F.explode(F.sequence(F.lit(1), F.length(t))).alias("at"))
+    places = messages.filter(F.length(t) > 0).select("row_key", text, F.inline(piece_places(t, sizes["sizes"], known)))
     near = places.select(
-        "row_key", "at", F.length(t).alias("total"), F.greatest(F.col("at") - reach, F.lit(1)).alias("first"),
+        "row_key", "at", "size", F.length(t).alias("total"), F.greatest(F.col("at") - reach, F.lit(1)).alias("first"),
         F.substring(t, F.greatest(F.col("at") - reach, F.lit(1)), F.lit(2 * reach + 1)).alias("near"),
     )
-    sized = near.select("*", F.explode(F.array(*[F.lit(n) for n in sizes["sizes"]]).cast("array<int>")).alias("size"))
-    found = sized.withColumn("piece", F.expr("lower(substring(near, at - first + 1, size))")).join(pieces, "piece")
+    found = near.withColumn("piece", F.expr("lower(substring(near, at - first + 1, size))")).join(pieces, "piece")
 
     begin = F.col("at") - F.col("piece_at")
     end = begin + F.length("keyword")
@@ -65,13 +80,13 @@ def candidate_spans(messages: DataFrame, text: str, dictionary: DataFrame, max_c
     ).distinct()
 
 
-def message_fuzzy_hits(messages: DataFrame, text: str, dictionary: DataFrame, max_cost: int = 1) -> DataFrame:
+def message_fuzzy_hits(messages: DataFrame, text: str, dictionary: DataFrame, max_cost: int = 1, per_edit: int | None = None) -> DataFrame:
     """``row_key`` and its non-overlapping ``hits`` in text order; messages without hits are left out."""
     ranked = F.struct(
         F.col("distance").alias("d"), F.col("start_pos").alias("s"), (-F.length("keyword")).alias("n"), F.col("keyword").alias("k"),
         F.col("end_pos").alias("e"), F.struct("start_pos", "end_pos", "matched", "keyword", "canonical", "distance").alias("hit"),
     )
-    best_first = candidate_spans(messages, text, dictionary, max_cost).groupBy("row_key").agg(F.array_sort(F.collect_list(ranked)).alias("spans"))
+    best_first = candidate_spans(messages, text, dictionary, max_cost, per_edit).groupBy("row_key").agg(F.array_sort(F.collect_list(ranked)).alias("spans"))
 
     def add(kept: Column, span: Column) -> Column:
         overlaps = F.exists(kept, lambda h: (h["start_pos"] < span["e"]) & (span["s"] < h["end_pos"]))
@@ -80,6 +95,6 @@ def message_fuzzy_hits(messages: DataFrame, text: str, dictionary: DataFrame, ma
     return best_first.select("row_key", F.array_sort(F.aggregate("spans", F.array().cast(HITS), add)).alias("hits"))
 
 
-def fuzzy_hits(messages: DataFrame, text: str, dictionary: DataFrame, max_cost: int = 1) -> DataFrame:
+def fuzzy_hits(messages: DataFrame, text: str, dictionary: DataFrame, max_cost: int = 1, per_edit: int | None = None) -> DataFrame:
     """One row per hit: row_key, offsets, matched, keyword, canonical, distance."""
-    return message_fuzzy_hits(messages, text, dictionary, max_cost).select("row_key", F.inline("hits"))
+    return message_fuzzy_hits(messages, text, dictionary, max_cost, per_edit).select("row_key", F.inline("hits"))

@@ -15,6 +15,9 @@ from tagloom.operators.fuzzy import fuzzy_hits, message_fuzzy_hits
 from tagloom.operators.patterns import once
 from tagloom.sources.tables import read_table, scan_all
 
+# Characters of a keyword that each edit needs, so that a two-character name isn't found in one of its characters.
+PER_EDIT = 3
+
 
 def dictionary(spark: SparkSession, root: str) -> DataFrame:
     return kw.build_dictionary(read_table(spark, root, "keyword_lines"))
@@ -119,14 +122,18 @@ def contains_keyword(spark: SparkSession, root: str) -> DataFrame:
     return first.select("row_key", "first.in_msg", "first.in_sender")
 
 
-def fuzzy_keywords(spark: SparkSession, root: str, max_cost: int = 1) -> DataFrame:
-    """Dictionary keywords found within ``max_cost`` edits of a word span of the text."""
-    return fuzzy_hits(scan_all(spark, root), "msg", dictionary(spark, root), max_cost)
+def fuzzy_keywords(spark: SparkSession, root: str, max_cost: int = 1, per_edit: int | None = PER_EDIT) -> DataFrame:
+    """Dictionary keywords found within ``max_cost`` edits of a word span of the text.
+
+    Each edit needs ``per_edit`` characters of the keyword; ``None`` lifts that limit.
+    """
+    return fuzzy_hits(scan_all(spark, root), "msg", dictionary(spark, root), max_cost, per_edit)
 
 
-def fuzzy_replace_keywords(spark: SparkSession, root: str, max_cost: int = 1) -> DataFrame:
+def fuzzy_replace_keywords(spark: SparkSession, root: str, max_cost: int = 1, per_edit: int | None = PER_EDIT) -> DataFrame:
     """Each message with keywords, misspelt ones included, replaced by their canonical names."""
-    return _rewritten(spark, root, message_fuzzy_hits(scan_all(spark, root), "msg", dictionary(spark, root), max_cost).select("row_key", "hits"))
+    hits = message_fuzzy_hits(scan_all(spark, root), "msg", dictionary(spark, root), max_cost, per_edit)
+    return _rewritten(spark, root, hits.select("row_key", "hits"))
 
 
 # SQL (DuckDB dialect) stating each result, compared with the queries in the tests.
