@@ -31,8 +31,6 @@ from tagloom.sources import sinks
 from tagloom.sources.tables import MESSAGE_COLUMNS, PARTITION_COLUMNS, table_path
 
 FILES_PER_BATCH = 100
-#: Tasks that write each output partition of a stream with state.
-WRITERS = 4
 #: Keeps state on the executors' disks instead of in their memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -62,21 +60,14 @@ def _locations(spark: SparkSession, target: str | None, default: str, checkpoint
     return target, checkpoint
 
 
-def append_stream(rows: DataFrame, target: str, checkpoint: str, by: list[str], writers: int | None = None) -> None:
-    """Append a stream to a partitioned table; process what is available, then stop.
+def append_stream(rows: DataFrame, target: str, checkpoint: str, by: list[str]) -> None:
+    """Append a stream without state to a partitioned table; process what is available, then stop.
 
-    Each micro-batch is grouped by output partition first. Without state, Spark measures the
-    groups and splits large ones over several tasks. A stream with state can't be planned
-    again while it runs, so there ``writers`` tasks share each output partition.
+    Each micro-batch is grouped by output partition first; Spark measures the groups and splits
+    large ones over several tasks.
     """
-    settings = {"spark.sql.adaptive.streaming.stateless.enabled": "true"}
-    if writers:
-        settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
-        grouped = rows.repartition(*by, F.pmod(F.xxhash64("row_key"), F.lit(writers)))
-    else:
-        grouped = rows.hint("rebalance", *by)
-    writer = grouped.writeStream.format(sinks.DEFAULT_FORMAT).outputMode("append").partitionBy(*by)
-    with sinks.session_settings(rows.sparkSession, settings):
+    writer = rows.hint("rebalance", *by).writeStream.format(sinks.DEFAULT_FORMAT).outputMode("append").partitionBy(*by)
+    with sinks.session_settings(rows.sparkSession, {"spark.sql.adaptive.streaming.stateless.enabled": "true"}):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).toTable(target)
     query.awaitTermination()
 
@@ -105,14 +96,26 @@ def stream_behaviors(spark: SparkSession, root: str, target: str | None = None,
     return spark.table(target).select(*BEHAVIOR_COLUMNS)
 
 
-def first_seen(spark: SparkSession, root: str, name: str, target: str, checkpoint: str, columns: dict | None = None, writers: int = WRITERS) -> None:
+def first_seen(spark: SparkSession, root: str, name: str, target: str, checkpoint: str, columns: dict | None = None) -> None:
     """Append the rows of a message folder whose ``row_key`` no earlier row had, with more ``columns``.
 
     The checkpoint holds all keys seen, so a later call goes on from them, with the same
-    folder or another one.
+    folder or another one. Spark can't plan a stream with state by measured sizes, so each
+    micro-batch is written by a plan of its own that can: large partitions are split over
+    several tasks. Partitions also carry the batch, so a replayed batch rewrites its own rows.
     """
-    rows = message_stream(spark, root, name).select(*MESSAGE_COLUMNS).dropDuplicates(["row_key"])
-    append_stream(rows.withColumns(columns or {}), target, checkpoint, PARTITION_COLUMNS, writers)
+    by = [*PARTITION_COLUMNS, "batch_id"]
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        with sinks.session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            new = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            sinks.replace_partitions(new, target, F.col("batch_id") == batch_id, by)
+
+    rows = message_stream(spark, root, name).select(*MESSAGE_COLUMNS).dropDuplicates(["row_key"]).withColumns(columns or {})
+    writer = rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    with sinks.session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}):
+        query = writer.start()
+    query.awaitTermination()
 
 
 def stream_dedup_messages(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:

@@ -27,13 +27,16 @@ def test_dedup_remembers_keys_across_a_restart_and_another_folder(spark, small_r
     assert jobs.stream_dedup_messages_restart(spark, small_root, *places).count() == rows.count() == len(first) + len(new)
 
 
-def test_several_tasks_write_one_arriving_partition(spark, scratch, places):
+def test_several_tasks_write_one_large_arriving_partition(spark, scratch, places):
     folder = f"{scratch}/{sinks.run_id()}"
     schema = ", ".join(f"{c} {'long' if c == 'mobile_id' else 'string'}" for c in MESSAGE_COLUMNS)
     one = spark.createDataFrame([(f"k{i}", i, *[None] * 7, "2021-01-01", "01") for i in range(2000)], schema)
     one.write.parquet(f"{folder}/messages.parquet")
-    rows = jobs.stream_dedup_messages(spark, folder, *places)
-    assert rows.count() == 2000 and 1 < len(rows.inputFiles()) <= jobs.WRITERS
+    with sinks.session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+        rows = jobs.stream_dedup_messages(spark, folder, *places)
+    assert rows.count() == 2000 and len(rows.inputFiles()) > 1
+    whole = jobs.stream_dedup_messages(spark, folder, f"{places[0]}_whole", f"{places[1]}_whole")
+    assert whole.count() == 2000 and len(whole.inputFiles()) == 1
 
 
 def feed_batches(spark, folder, batches):
