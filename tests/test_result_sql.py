@@ -2,7 +2,7 @@
 
 import pytest
 
-from tagloom.plans import funds, keywords, messages, registry
+from tagloom.plans import funds, keywords, masters, messages, registry
 
 from oracle import assert_same, duck, rows_of_spark, rows_of_sql
 
@@ -24,6 +24,7 @@ CASES = [
     (registry.union_domain, registry.UNION_DOMAIN_SQL),
     (registry.age_outliers, registry.AGE_OUTLIERS_SQL),
     (registry.change_activity_monthly, registry.CHANGE_ACTIVITY_MONTHLY_SQL),
+    (masters.registry_master_job, masters.REGISTRY_MASTER_SQL),
     (messages.late_arrival_profile, messages.LATE_ARRIVAL_PROFILE_SQL),
     (messages.repeated_text_groups, messages.REPEATED_TEXT_GROUPS_SQL),
     (messages.message_dedup, messages.MESSAGE_DEDUP_SQL),
