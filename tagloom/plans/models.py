@@ -1,18 +1,22 @@
 """Models learned from the messages with Spark: sender-name cleaning and label suggestion.
 
 Both split their training data by a seeded hash of the key (stable under any partitioning),
-train only on the training part, report held-out accuracy to a table, and save the model.
+learn only from the training part, and write the model and its held-out quality to tables.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.operators.labels import label_multi
+from tagloom.operators.patterns import once
 from tagloom.operators.sampling import draw
 from tagloom.plans.labeling import label_pack
-from tagloom.operators.labels import label_set
 from tagloom.sources import sinks
+from tagloom.sources.rules import LabelPack
 from tagloom.sources.tables import scan_all
 
 # Brackets and white space a handset adds around a sender name.
@@ -108,49 +112,82 @@ def sender_name_model(spark: SparkSession, root: str, seed: int = 17, database:
     return predicted.select(F.col("raw").alias("suspected_app_name"), "predicted")
 
 
-def message_label_model(
-    spark: SparkSession, root: str, seed: int = 19, threshold: float = 0.9, database: str | None = None
-) -> DataFrame:
-    """Suggest labels for unlabelled messages with a classifier trained on rule labels.
+def _text_pieces(chars):
+    """The distinct pairs of neighbouring characters, and '' for the message itself."""
+    pairs = F.zip_with(chars, F.slice(chars, 2, F.greatest(F.size(chars), F.lit(1))), lambda a, b: F.concat(a, b))
+    return F.concat(F.array(F.lit("")), F.array_distinct(F.array_compact(pairs)))
+
+
+def _with_pieces(messages: DataFrame, pack: LabelPack, seed: int) -> DataFrame:
+    """(row_key, labels, held_out, chars) of messages with text; digits count as one character."""
+    texts = messages.select("row_key", "msg").filter(F.length("msg") > 0)
+    chars = F.regexp_extract_all(F.translate("msg", "123456789", "000000000"), F.lit("(?s)."), F.lit(0))
+    split = once(label_multi(texts, pack), {"chars": chars})
+    return split.withColumn("held_out", F.coalesce(draw(seed, F.col("row_key")) >= 0.8, F.lit(False)))
 
-    Character bigrams are hashed into term frequencies and a multinomial naive Bayes model
-    is trained on messages with exactly one rule label plus unlabelled ones (class "none").
-    Held-out accuracy goes to a table; the output lists unlabelled messages whose most
-    likely label is a real one with probability at least ``threshold``.
+
+def telling_pieces(messages: DataFrame, ratio: float) -> DataFrame:
+    """(label, piece, weight): pieces at least ``ratio`` times as frequent with a label as without it.
+
+    ``messages`` counts (piece, label, n), with a null label for all messages and the piece
+    ``''`` for the messages themselves. A weight is the natural log of how many times.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StringIndexer
+    everything = messages.filter("label is null").select("piece", F.col("n").alias("n_piece"))
+    sizes = messages.filter("piece = ''")
+    total = sizes.filter("label is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    sizes = sizes.filter("label is not null").select("label", F.col("n").alias("n_label"))
+    found = messages.filter("label is not null and piece <> ''").join(everything, "piece").join(sizes, "label")
+    within = (F.col("n") + 0.5) / (F.col("n_label") + 1)
+    without = (F.col("n_piece") - F.col("n") + 0.5) / (F.lit(total) - F.col("n_label") + 1)
+    return found.select("label", "piece", F.log(within / without).alias("weight")).filter(F.col("weight") >= math.log(ratio))
+
+
+def suggest_labels(
+    messages: DataFrame, pack: LabelPack, seed: int = 19, ratio: float = 10.0, threshold: float = 0.05, database: str | None = None
+) -> DataFrame:
+    """Labels that unlabelled messages probably deserve: (row_key, suggested_label, evidence).
 
-    db = database or sinks.run_database(spark)
-    msgs = scan_all(spark, root).select("row_key", "msg").filter(F.length("msg") > 0).dropDuplicates(["row_key"])
-    labelled = msgs.withColumn("labels", label_set(label_pack(spark, root), F.col("msg")))
-    data = labelled.withColumn(
-        "target", F.when(F.size("labels") == 0, F.lit("none")).when(F.size("labels") == 1, F.col("labels")[0])
-    ).filter(F.col("target").isNotNull())
-    data = data.withColumn("_u", draw(seed, F.col("row_key")))
-    train, test = data.filter(F.col("_u") < 0.8), data.filter(F.col("_u") >= 0.8)
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="target", outputCol="label", handleInvalid="keep"),
-            RegexTokenizer(inputCol="msg", outputCol="chars", pattern="(?s).", gaps=False, toLowercase=False),
-            NGram(n=2, inputCol="chars", outputCol="bigrams"),
-            HashingTF(inputCol="bigrams", outputCol="features", numFeatures=1 << 18),
-            NaiveBayes(smoothing=1.0, modelType="multinomial"),
-        ]
+    Each label has a yes/no model of its own, learned from all messages that carry it, alone or
+    with others. Only pieces of text that speak for a label count, and none against it, so a text that
+    no rule knows yet can still be found. A message's
+    evidence is the weight of the label's telling pieces in it, as a share of what the label's own
+    messages usually have; every label that reaches ``threshold`` is suggested, in a row of its own.
+
+    Tables of ``database``: ``message_label_pieces`` is the model, and ``message_label_quality`` gives,
+    per label, the held-out messages, the share of them that the model finds without the rules
+    (``recall``), and the messages with other labels only that it would suggest (``others``).
+    """
+    db = database or sinks.run_database(messages.sparkSession)
+    tagged = _with_pieces(messages, pack, seed)
+    learnt = F.when(F.col("held_out"), F.array(F.lit(""))).otherwise(_text_pieces(F.col("chars")))
+    pieces = tagged.select("held_out", "labels", F.explode(learnt).alias("piece"))
+    labels = F.concat(F.array(F.lit(None).cast("string")), "labels")
+    counts = pieces.select("held_out", "piece", F.explode(labels).alias("label")).groupBy("held_out", "piece", "label")
+    counts = sinks.overwrite_table(counts.agg(F.count(F.lit(1)).alias("n")), f"{db}.message_label_counts")
+    model = sinks.overwrite_table(telling_pieces(counts.filter("not held_out"), ratio), f"{db}.message_label_pieces")
+
+    once_each = _with_pieces(messages.dropDuplicates(["row_key"]), pack, seed)
+    exploded = once_each.select("row_key", "labels", "held_out", F.explode(_text_pieces(F.col("chars"))).alias("piece"))
+    scores = exploded.join(model, "piece").groupBy("row_key", "label").agg(
+        F.first("labels").alias("labels"), F.first("held_out").alias("held_out"), F.sum("weight").alias("weight")
     )
-    model = pipeline.fit(train)
-    model.write().overwrite().save(f"{sinks.shared_dir(spark)}/message-label-model-{sinks.run_id()}")
-    scored = model.transform(test)
-    acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"), F.count(F.lit(1)).alias("held_out"))
-    sinks.overwrite_table(acc, f"{db}.message_label_model_accuracy")
-    names = model.stages[0].labels
-    unlabelled = labelled.filter(F.size("labels") == 0).select("row_key", "msg")
-    from pyspark.ml.functions import vector_to_array
-
-    out = model.transform(unlabelled).withColumn("p", vector_to_array("probability"))
-    label_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)
-    suggested = out.select(
-        "row_key", label_of.alias("suggested_label"), F.array_max("p").alias("probability")
+    scores = sinks.overwrite_table(scores, f"{db}.message_label_scores")
+    own = F.array_contains("labels", F.col("label"))
+    usual = scores.filter(own & ~F.col("held_out")).groupBy("label").agg(F.percentile_approx("weight", 0.5).alias("usual"))
+    judged = scores.join(usual, "label").withColumn("evidence", F.col("weight") / F.col("usual"))
+    enough = F.col("evidence") >= threshold
+
+    sizes = counts.filter("held_out and piece = '' and label is not null").select("label", F.col("n").alias("held_out"))
+    found = judged.groupBy("label").agg(
+        F.count_if(own & F.col("held_out") & enough).alias("found"), F.count_if(~own & (F.size("labels") > 0) & enough).alias("others")
     )
-    return suggested.filter((F.col("suggested_label") != "none") & (F.col("probability") >= threshold))
+    recall = F.least(F.coalesce("found", F.lit(0)) / F.col("held_out"), F.lit(1.0))
+    quality = sizes.join(found, "label", "left").select("label", "held_out", recall.alias("recall"), F.coalesce("others", F.lit(0)).alias("others"))
+    sinks.overwrite_table(quality, f"{db}.message_label_quality")
+
+    return judged.filter(enough & (F.size("labels") == 0)).select("row_key", F.col("label").alias("suggested_label"), "evidence")
+
+
+def message_label_model(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Unlabelled messages that probably belong to a label, to extend the label rules."""
+    return suggest_labels(scan_all(spark, root), label_pack(spark, root), database=database)
