@@ -1,7 +1,7 @@
 """The main text of web pages, by a linear-chain conditional random field over blocks.
 
 A page is cut into leaf blocks: runs of text between block-level tags. Each block is described
-by its ancestors' tags and class words, and by its length, links and punctuation. The field
+by its ancestors' tags and class words, by its length, links and punctuation, and by its place on the page. The field
 scores each block as main text or not, and each pair of neighbours; Viterbi's algorithm finds
 the best labels for the whole page. It is trained on labelled pages, by default on pages laid
 out at random from the parts below, before the job starts.
@@ -95,25 +95,44 @@ def blocks(page: str | None, known: Container[str] | None = None) -> list[Block]
     return found
 
 
-def features(block: Block) -> tuple[str, ...]:
-    marks, length, links, text = block
-    ends = "ends" if text[-1] in ".!?\"'”»:" else "open"
-    return (*marks, f"length {min(length.bit_length(), 10)}", f"links {4 * links // length}", ends, "©" if "©" in text else "-")
+def features(found: list[Block]) -> list[tuple[str, ...]]:
+    """What the field knows of each block of a page.
+
+    Besides a block's own marks and text, these are facts that hold under any class names: whether it
+    stands outside the page's article, how much of its kind of block is links, and on which
+    side of the longest text it lies.
+    """
+    letters, linked = defaultdict(int), defaultdict(int)
+    longest = max(range(len(found)), key=lambda i: found[i][1] - found[i][2], default=0)
+    for marks, length, links, _ in found:
+        letters[marks] += length
+        linked[marks] += links
+    inside = {marks: "<article>" in marks or "<main>" in marks for marks in letters}
+    framed, shared = any(inside.values()), {}
+    for marks in letters:
+        place = ("in" if inside[marks] else "out") if framed else "no"
+        shared[marks] = (*marks, f"{place} article", f"kind links {4 * linked[marks] // letters[marks]}")
+    described = []
+    for i, (marks, length, links, text) in enumerate(found):
+        ends = "ends" if text[-1] in ".!?\"'”»:" else "open"
+        side = "before" if i < longest else "after" if i > longest else "longest"
+        described.append((*shared[marks], side, f"length {min(length.bit_length(), 10)}", f"links {4 * links // length}", ends, "©" if "©" in text else "-"))
+    return described
 
 
 class BlockField:
     """Weights of the field: for each feature and label, and for each pair of neighbouring labels."""
 
     def __init__(self, pages: Iterable[tuple[list[Block], list[int]]], rounds: int = 150, rate: float = 0.5, ridge: float = 1e-3):
-        pages = [(blocks_, labels) for blocks_, labels in pages if blocks_]
-        self.index = {name: i for i, name in enumerate(sorted({f for blocks_, _ in pages for b in blocks_ for f in features(b)}))}
+        pages = [(features(blocks_), labels) for blocks_, labels in pages if blocks_]
+        self.index = {name: i for i, name in enumerate(sorted({name for described, _ in pages for names in described for name in names}))}
         self.weights, self.steps = np.zeros((len(self.index) + 1, 2)), np.zeros((2, 2))
         longest = max((len(labels) for _, labels in pages), default=0)
         inputs = np.zeros((len(pages), longest, len(self.index) + 1), np.float32)
         truth, there = np.zeros((len(pages), longest, 2)), np.zeros((len(pages), longest, 1))
-        for i, (blocks_, labels) in enumerate(pages):
-            for t, (block, label) in enumerate(zip(blocks_, labels)):
-                inputs[i, t, [self.index[f] for f in features(block)]] = 1
+        for i, (described, labels) in enumerate(pages):
+            for t, (names, label) in enumerate(zip(described, labels)):
+                inputs[i, t, [self.index[name] for name in names]] = 1
                 inputs[i, t, -1] = truth[i, t, label] = there[i, t, 0] = 1
         squares = [np.full_like(self.weights, 1e-6), np.full_like(self.steps, 1e-6)]
         for _ in range(rounds if pages else 0):
@@ -154,8 +173,8 @@ class BlockField:
         """The most likely labels of a page's blocks (Viterbi)."""
         (s00, s01), (s10, s11) = self.steps.tolist()
         no, yes, came = 0.0, 0.0, []
-        for i, block in enumerate(blocks_):
-            e0, e1 = self._emitted(features(block))
+        for i, names in enumerate(features(blocks_)):
+            e0, e1 = self._emitted(names)
             to_no, to_yes = (yes + s10 > no + s00, yes + s11 > no + s01) if i else (False, True)
             came.append((int(to_no), int(to_yes)))
             no, yes = (max(no + s00, yes + s10) + e0, max(no + s01, yes + s11) + e1) if i else (e0, e1)
@@ -179,14 +198,23 @@ OTHER_PARTS = [
     "<div class='cookie notice'><p>{}</p></div>", "<div class='consent alert'>{}</div>", "<div role='alert' class='notice'>{}</div>", "<dialog>{}</dialog>",
     "<form><label>{}</label><input><button>{}</button></form>", "<form class='newsletter subscribe'><p>{}</p><select><option>{}<option>{}</select></form>", "<form class='search'><label>{}</label><textarea>{}</textarea></form>",
     "<section class='comments' id='comments'><h2>{}</h2><div class='comment'><p>{}</p></div><div class='comment'><p>{}</p></div></section>", "<div class='comment reply'><p>{}</p></div>", "<ol class='comments'><li class='comment'>{}</li></ol>", "<div id='disqus discussion'><p>{}</p></div>",
+    "<table class='menu'><tr><td><a href='/x'>{}</a></td><td><a href='/x'>{}</a></td></tr></table>", "<table class='links'><tr><td><a href='/x'>{}</a><td><a href='/x'>{}</a><td><a href='/x'>{}</a></table>",
     "<nav class='breadcrumb'><a href='/x'>{}</a></nav>", "<div class='share social'><a href='/x'>{}</a></div>", "<div class='menu'><ul><li><a href='/x'>{}</a></li><li><a href='/x'>{}</a></li></ul></div>",
 ]
 TOPS = ["<header><p>{}</p></header>", "<header><h1>{}</h1><nav><a href='/x'>{}</a></nav></header>", "<nav><ul><li><a href='/x'>{}</a></li><li><a href='/x'>{}</a></li></ul></nav>", "<div class='header masthead'><div class='logo'>{}</div></div>", "<div id='nav' class='navigation'><a href='/x'>{}</a></div>"]
 ENDS = ["<footer>{}</footer>", "<footer><p>&copy; {}</p><a href='/x'>{}</a></footer>", "<div class='footer copyright'>&copy; {}</div>", "<div id='footer'><p>{}</p></div>"]
 
 
-def labelled_pages(count: int = 400, seed: int = 11) -> list[tuple[list[Block], list[int]]]:
-    """Made-up pages of varied layout, with a label for each block; main text carries a mark that is then removed."""
+#: Parts that can be told from main text inside an article without their class words.
+PLAIN = ("<aside", "<nav", "<form", "<dialog", "<table")
+
+
+def labelled_pages(count: int = 600, seed: int = 11, nameless: float = 0.4) -> list[tuple[list[Block], list[int]]]:
+    """Made-up pages of varied layout, with a label for each block; main text carries a mark that is then removed.
+
+    A share of pages, ``nameless``, has an article or main element and no class words, so that the field
+    also learns to do without them.
+    """
     rng, pages = random.Random(seed), []
 
     def text(mark: str) -> str:
@@ -196,16 +224,18 @@ def labelled_pages(count: int = 400, seed: int = 11) -> list[tuple[list[Block],
     def filled(part: str, mark: str = "") -> str:
         return re.sub(r"\{\}", lambda _: text(mark), part)
 
-    others = lambda most: [filled(part) for part in rng.sample(OTHER_PARTS, rng.randint(0, most))]
+    others = lambda most, kinds=OTHER_PARTS: [filled(part) for part in rng.sample(kinds, rng.randint(0, most))]
+    plain = [part for part in OTHER_PARTS if part.startswith(PLAIN)]
     for _ in range(count):
+        named = rng.random() >= nameless
         inner = [filled(rng.choice(MAIN_PARTS), "\x01") for _ in range(rng.randint(1, 9))]
-        for part in others(2):
+        for part in others(2, OTHER_PARTS if named else plain):
             inner.insert(rng.randint(0, len(inner)), part)
-        main = filled(rng.choice(MAIN_FRAMES), "\x01") % "".join(inner)
+        main = filled(rng.choice([frame for frame in MAIN_FRAMES if named or frame.startswith(("<article", "<main"))]), "\x01") % "".join(inner)
         tops, ends = ([filled(part) for part in rng.sample(kinds, rng.randint(0, 2))] for kinds in (TOPS, ENDS))
         page = f"<html><head><title>{text('')}</title></head><body>{''.join([*tops, *others(3), main, *others(3), *ends])}</body></html>"
         marked = blocks(page)
-        clean = [(marks, length, links, found.replace("\x01", "")) for marks, length, links, found in marked]
+        clean = [(tuple(m for m in marks if named or m[0] == "<"), length, links, found.replace("\x01", "")) for marks, length, links, found in marked]
         pages.append((clean, [int("\x01" in found) for *_, found in marked]))
     return pages
 
