@@ -1,12 +1,14 @@
 """Reach reports and slices against plain Python counts over the same messages."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations
 
 import pytest
 
 import models
-from tagloom.plans import behavior, entities, keywords, labeling, messages
+from tagloom.plans import behavior, entities, keywords, labeling, messages, registry
 
 COLUMNS = ("row_key", "mobile_id", "msg", "app_name", "suspected_app_name", "event_time", "the_date", "file_no")
 
@@ -89,8 +91,52 @@ def test_updated_dictionary(spark, small_root):
 
 def test_cloned_slice_holds_the_partition(spark, any_root):
     rows = message_rows(any_root)
-    date, batch = max((r["the_date"], r["file_no"]) for r in rows if r["the_date"] and r["file_no"])
-    got = messages.clone_slice(spark, any_root, date, batch)
-    expected = [r["row_key"] for r in rows if (r["the_date"], r["file_no"]) == (date, batch)]
+    day, batch = max((r["the_date"], r["file_no"]) for r in rows if r["the_date"] and r["file_no"])
+    got = messages.clone_slice(spark, any_root, day, batch)
+    expected = [r["row_key"] for r in rows if (r["the_date"], r["file_no"]) == (day, batch)]
     assert sorted((r["row_key"] for r in got.collect()), key=str) == sorted(expected, key=str)
     assert messages.clone_slice(spark, any_root, "1999-01-01", "01").count() == 0
+
+
+def test_rule_residual(spark, small_root):
+    scope, rules = "直聘|招聘|人才|(?i:lumo)", models.active(models.table(small_root, "entity_rules"))
+
+    def fires(rule, row):
+        """The rule's sender, trigger and veto, without its capture."""
+        always = rule | {"extract_rule_content": r"(?s)^.", "entity_index": 0}
+        return models.entity_of(row["msg"], row["app_name"], row["suspected_app_name"], [always]) is not None
+
+    rows = [r for r in message_rows(small_root) if any(re.search(scope, r[c] or "") for c in ("app_name", "suspected_app_name"))]
+    expected = {r["row_key"] for r in rows if not any(fires(rule, r) for rule in rules)}
+    got = [r["row_key"] for r in entities.rule_residual(spark, small_root).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_activity_feeds(spark, any_root):
+    as_of = "2021-12-31"
+
+    def valid(day):
+        try:
+            return re.fullmatch(r"\d{4}-\d\d-\d\d", day or "") and date.fromisoformat(day) and day <= as_of
+        except ValueError:
+            return False
+
+    def newest(rows, day, columns):
+        rows = [{c: models.none_if_nan(v) for c, v in r.items()} for r in rows]
+        rows = [tuple(r.get(c) for c in columns) + (r[day],) for r in rows if valid(r[day])]
+        rows.sort(key=lambda r: [(v is None, v or "") for v in r[:-1]])
+        return Counter(sorted(rows, key=lambda r: r[-1], reverse=True)[:100])
+
+    changes = models.table(any_root, "registry_changes")
+    change = ("entname", "altitem", "altbe", "altaf")
+    expected = {
+        "new_company": newest(models.table(any_root, "companies"), "esdate", ("shxydm", "entname")),
+        "new_trader": newest(models.table(any_root, "traders"), "esdate", ("uniscid", "entname")),
+        "company_change": newest([r | {"uniscid": None} for r in changes if r["source_log"] == "enterprise"], "altdate", ("uniscid", *change)),
+        "trader_change": newest([r for r in changes if r["source_log"] == "individual"], "altdate", ("uniscid", *change)),
+    }
+    got = defaultdict(Counter)
+    for r in registry.activity_feeds_job(spark, any_root).collect():
+        assert r["dt"] == as_of
+        got[r["feed"]][(r["entity_id"], r["entname"], *((r["altitem"], r["altbe"], r["altaf"]) if "change" in r["feed"] else ()), r["event_date"])] += 1
+    assert got == {feed: rows for feed, rows in expected.items() if rows}
