@@ -7,7 +7,7 @@ Spans follow the whole-word rules of the exact search, and neither begin nor end
 
 A keyword with ``b`` allowed edits is cut into ``b + 1`` pieces. Each edit touches at most one
 of them, so every hit holds one piece unchanged. The scan picks the places of a text where a piece
-stands, and only the spans around such a place are compared with the keyword. A dictionary
+stands, looking only at characters with which one begins, and only the spans around such a place are compared with the keyword. A dictionary
 too large to travel in the plan is joined with all places instead, with the same hits.
 
 Where spans overlap, the one with the fewest edits wins, then the leftmost, the longest keyword,
@@ -19,10 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.keywords import is_small
-from tagloom.operators.patterns import WORD_CHARS
+from tagloom.operators.keywords import is_small, other_cases
+from tagloom.operators.patterns import WORD_CHARS, once
 
 HITS = "array<struct<start_pos:int,end_pos:int,matched:string,keyword:string,canonical:string,distance:int>>"
+# Stands for every character that may begin a piece; one that a text has itself is only looked at in vain.
+MARK = "\ue000"
 
 
 def keyword_pieces(dictionary: DataFrame, max_cost: int, per_edit: int | None = None) -> DataFrame:
@@ -35,13 +37,28 @@ def keyword_pieces(dictionary: DataFrame, max_cost: int, per_edit: int | None =
     return cut.select("*", F.expr("substring(keyword, piece_at + 1, _end - piece_at)").alias("piece")).drop("_end")
 
 
-def piece_places(text: Column, sizes: list[int], known: list[str] | None) -> Column:
-    """``struct(at, size)`` for each place where a piece may stand; with ``known`` pieces, only where one does."""
-    each = F.sequence(F.lit(1), F.length(text))
+def piece_starts(text: Column, known: list[str]) -> Column:
+    """1-based places, in text order, of the characters with which any ``known`` piece can begin.
+
+    These characters become one mark, at which the text is split; the parts' lengths give the places.
+    One more place, right after the text, comes last.
+    """
+    begin = {piece[0].replace("ς", "σ") for piece in known}
+    firsts = "".join(sorted(ch + other_cases(ch) for ch in begin))
+    parts = F.split(F.translate(text, firsts, MARK * len(firsts)), MARK, -1)
+    return F.aggregate(
+        parts,
+        F.array().cast("array<int>"),
+        lambda starts, part: F.array_append(starts, F.coalesce(F.try_element_at(starts, F.lit(-1)), F.lit(0)) + F.length(part) + 1),
+    )
+
+
+def piece_places(starts: Column, text: Column, sizes: list[int], known: list[str] | None) -> Column:
+    """``struct(at, size)`` for each of the ``starts`` where a piece may stand; with ``known`` pieces, only where one does."""
 
     def places(size: int) -> Column:
         own = None if known is None else [piece for piece in known if len(piece) == size]
-        held = each if own is None else F.filter(each, lambda i: F.lower(F.substring(text, i, F.lit(size))).isin(own))
+        held = starts if own is None else F.filter(starts, lambda i: F.lower(F.substring(text, i, F.lit(size))).isin(own))
         return F.transform(held, lambda i: F.struct(i.alias("at"), F.lit(size).alias("size")))
 
     return F.concat(*map(places, sizes)) if sizes else F.array().cast("array<struct<at:int,size:int>>")
@@ -57,7 +74,9 @@ def candidate_spans(messages: DataFrame, text: str, dictionary: DataFrame, max_c
     known = [r["piece"] for r in pieces.select("piece").distinct().collect()] if is_small(dictionary) else None
     reach = (sizes["longest"] or 0) + max_cost + 1
     t = F.col(text)
-    places = messages.filter(F.length(t) > 0).select("row_key", text, F.inline(piece_places(t, sizes["sizes"], known)))
+    texts = messages.filter(F.length(t) > 0).select("row_key", text)
+    starts = piece_starts(t, known) if known else F.sequence(F.lit(1), F.length(t))
+    places = once(texts, {"starts": starts}).select("row_key", text, F.inline(piece_places(F.col("starts"), t, sizes["sizes"], known)))
     near = places.select(
         "row_key", "at", "size", F.length(t).alias("total"), F.greatest(F.col("at") - reach, F.lit(1)).alias("first"),
         F.substring(t, F.greatest(F.col("at") - reach, F.lit(1)), F.lit(2 * reach + 1)).alias("near"),

@@ -122,10 +122,15 @@ def _upper_forms() -> dict[str, str]:
     return forms
 
 
+def other_cases(ch: str) -> str:
+    """The other characters that match a lower-case one when case is ignored."""
+    return _upper_forms().get(ch, "")
+
+
 def _quote_char(ch: str) -> str:
     if ch.isascii() and not ch.isalnum():
         return "\\" + ch
-    others = _upper_forms().get(ch)
+    others = other_cases(ch)
     return f"[{ch}{others}]" if others else ch
 
 

@@ -1,5 +1,7 @@
 """Misspelt keywords: how many edits short names allow, and small against large dictionaries."""
 
+from pyspark.sql import functions as F
+
 from tagloom.operators import fuzzy, keywords as K
 from tagloom.plans import keywords
 
@@ -19,3 +21,11 @@ def test_large_dictionaries_give_the_same_hits(spark, small_root, monkeypatch):
     small = found()
     monkeypatch.setattr(K, "MAX_KEYWORDS", 0)
     assert found() == small and all(len(r[3]) > 1 for r in small) and any(r[-1] == 1 for r in small)
+
+
+def test_only_places_where_a_piece_may_begin_are_compared(spark):
+    """Texts with both cases, a sigma, a character beyond 16 bits, and the mark itself."""
+    texts = ["Kite 😀 KITE", f"{fuzzy.MARK}kite", "σας ΣΑΣ", "", "nothing"]
+    rows = spark.createDataFrame([(t,) for t in texts], "msg string")
+    found = [r[0] for r in rows.select(fuzzy.piece_starts(F.col("msg"), ["kite", "ς"])).collect()]
+    assert found == [[1, 8, 12], [1, 2, 7], [1, 3, 5, 7, 8], [1], [8]]
