@@ -142,6 +142,16 @@ def telling_pieces(messages: DataFrame, ratio: float) -> DataFrame:
     return found.select("label", "piece", F.log(within / without).alias("weight")).filter(F.col("weight") >= math.log(ratio))
 
 
+def label_weights(messages: DataFrame, model: DataFrame) -> DataFrame:
+    """(row_key, label, labels, held_out, weight): the weight of each label's telling pieces in each message.
+
+    Row keys are distinct. ``labels`` belongs to the key of the groups, since Spark would sort all
+    pieces of all messages to keep a list as a result.
+    """
+    pieces = messages.select("row_key", "labels", "held_out", F.explode(_text_pieces(F.col("chars"))).alias("piece"))
+    return pieces.join(model, "piece").groupBy("row_key", "label", "labels", "held_out").agg(F.sum("weight").alias("weight"))
+
+
 def suggest_labels(
     messages: DataFrame, pack: LabelPack, seed: int = 19, ratio: float = 10.0, threshold: float = 0.05, database: str | None = None
 ) -> DataFrame:
@@ -167,10 +177,7 @@ def suggest_labels(
     model = sinks.overwrite_table(telling_pieces(counts.filter("not held_out"), ratio), f"{db}.message_label_pieces")
 
     once_each = _with_pieces(messages.dropDuplicates(["row_key"]), pack, seed)
-    exploded = once_each.select("row_key", "labels", "held_out", F.explode(_text_pieces(F.col("chars"))).alias("piece"))
-    scores = exploded.join(model, "piece").groupBy("row_key", "label").agg(
-        F.first("labels").alias("labels"), F.first("held_out").alias("held_out"), F.sum("weight").alias("weight")
-    )
+    scores = label_weights(once_each, model)
     scores = sinks.overwrite_table(scores, f"{db}.message_label_scores")
     own = F.array_contains("labels", F.col("label"))
     usual = scores.filter(own & ~F.col("held_out")).groupBy("label").agg(F.percentile_approx("weight", 0.5).alias("usual"))

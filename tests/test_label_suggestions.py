@@ -41,3 +41,15 @@ def test_weights_of_pieces(spark):
     rows = learned.telling_pieces(spark.createDataFrame(counts, "piece string, label string, n long"), 5.0).collect()
     assert [(r["label"], r["piece"]) for r in rows] == [("a", "xy")]
     assert rows[0]["weight"] == pytest.approx(2.5336968)
+
+
+def test_pieces_are_added_up_without_sorting_them(spark, capsys):
+    """Made-up messages and weights."""
+    rows = [("k1", ["a"], False, list("xyxyz")), ("k2", [], True, list("yz"))]
+    messages = spark.createDataFrame(rows, "row_key string, labels array<string>, held_out boolean, chars array<string>")
+    model = spark.createDataFrame([("a", "xy", 1.0), ("a", "yz", 2.0), ("b", "yz", 4.0)], "label string, piece string, weight double")
+    weights = learned.label_weights(messages, model)
+    assert {(r["row_key"], r["label"], r["weight"]) for r in weights.collect()} == {("k1", "a", 3.0), ("k1", "b", 4.0), ("k2", "a", 2.0), ("k2", "b", 4.0)}
+    weights.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
