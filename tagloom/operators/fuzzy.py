@@ -7,7 +7,8 @@ Spans follow the whole-word rules of the exact search, and neither begin nor end
 
 A keyword with ``b`` allowed edits is cut into ``b + 1`` pieces. Each edit touches at most one
 of them, so every hit holds one piece unchanged. The scan picks the places of a text where a piece
-stands, looking only at characters with which one begins, and only the spans around such a place are compared with the keyword. A dictionary
+stands, looking only at characters with which one begins, and compares only the spans around such a place
+with the keyword. A dictionary
 too large to travel in the plan is joined with all places instead, with the same hits.
 
 Where spans overlap, the one with the fewest edits wins, then the leftmost, the longest keyword,
