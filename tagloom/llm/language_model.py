@@ -24,7 +24,7 @@ from math import log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,7 +141,8 @@ def train_attention(learnt: DataFrame, model: AttentionModel) -> None:
         start = end
 
 
-def _scored(batches, starts: np.ndarray, keys: np.ndarray, logs: np.ndarray, total: float, model: AttentionModel):
+def _scored(batches, starts: np.ndarray, total: float, learnt: Broadcast):
+    keys, logs, model = learnt.value
     projections = model.projections()
     for part, texts in _id_lists(batches):
         ids = np.concatenate(texts)
@@ -204,7 +205,9 @@ def language_scores(documents: DataFrame, training: Column, vocabulary: str | No
     del pairs
     train_attention(learnt, model)
 
-    score = partial(_scored, starts=starts, keys=keys[order], logs=np.log10(n[order] + 1.0), total=log10(tokens + kinds or 1), model=model)
+    # A broadcast value is held once by each Python process; inside the function it would be held twice, packed and unpacked.
+    sent = documents.sparkSession.sparkContext.broadcast((keys[order], np.log10(n[order] + 1.0), model))
+    score = partial(_scored, starts=starts, total=log10(tokens + kinds or 1), learnt=sent)
     scored = written(by_batch(texts, score, "row long, doc_id long, n_tokens long, n_common long, common_log double, score double, rare array<struct<key long, attention double>>"), "scores")
     rare = scored.select("row", F.explode("rare").alias("word")).select("row", "word.*").join(counts.filter(F.col("n") < least), "key")
     count_log = F.log10(F.col("n") + 1)
