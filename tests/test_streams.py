@@ -1,5 +1,6 @@
 """Streams over several batches and runs: what they remember, read and write."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -27,6 +28,15 @@ def test_dedup_remembers_keys_across_a_restart_and_another_folder(spark, small_r
     assert jobs.stream_dedup_messages_restart(spark, small_root, *places).count() == rows.count() == len(first) + len(new)
 
 
+def test_dedup_leaves_no_state_files_open(spark, small_root, places):
+    process = f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/fd"
+    linked = lambda fd: os.readlink(f"{process}/{fd}") if os.path.islink(f"{process}/{fd}") else ""
+    state_files = lambda: {path for path in map(linked, os.listdir(process)) if "StateStoreId" in path}
+    before = state_files()
+    jobs.first_seen(spark, small_root, "messages_late", *places)
+    assert spark.table(places[0]).count() > 0 and not state_files() - before
+
+
 def test_several_tasks_write_one_large_arriving_partition(spark, scratch, places):
     folder = f"{scratch}/{sinks.run_id()}"
     schema = ", ".join(f"{c} {'long' if c == 'mobile_id' else 'string'}" for c in MESSAGE_COLUMNS)
