@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import keywords as kw
-from tagloom.operators.fuzzy import fuzzy_hits, message_fuzzy_hits
+from tagloom.operators.fuzzy import fuzzy_hits, hits_in_row, message_fuzzy_hits
 from tagloom.operators.patterns import once
 from tagloom.sources.tables import read_table, scan_all
 
@@ -86,7 +86,11 @@ def replace_keywords(spark: SparkSession, root: str) -> DataFrame:
 
 def _rewritten(spark: SparkSession, root: str, hits: DataFrame) -> DataFrame:
     """Every message that has a text, with its ``hits`` replaced by their canonical names."""
-    msgs = _messages(spark, root, ["row_key", "msg"]).filter(F.col("msg").isNotNull()).join(hits, "row_key", "left")
+    return _replaced(_messages(spark, root, ["row_key", "msg"]).filter(F.col("msg").isNotNull()).join(hits, "row_key", "left"))
+
+
+def _replaced(msgs: DataFrame) -> DataFrame:
+    """Messages with their ``hits``, if any, replaced by canonical names."""
     rewritten = kw.replaced_from_hits(F.col("msg"), F.col("hits"))
     return msgs.select("row_key", F.when(F.col("hits").isNull(), F.col("msg")).otherwise(rewritten).alias("replaced"))
 
@@ -132,7 +136,11 @@ def fuzzy_keywords(spark: SparkSession, root: str, max_cost: int = 1, per_edit:
 
 def fuzzy_replace_keywords(spark: SparkSession, root: str, max_cost: int = 1, per_edit: int | None = PER_EDIT) -> DataFrame:
     """Each message with keywords, misspelt ones included, replaced by their canonical names."""
-    hits = message_fuzzy_hits(scan_all(spark, root), "msg", dictionary(spark, root), max_cost, per_edit)
+    d = dictionary(spark, root)
+    if kw.is_small(d):
+        msgs = _messages(spark, root, ["row_key", "msg"]).filter(F.col("msg").isNotNull())
+        return _replaced(msgs.withColumn("hits", hits_in_row(F.col("msg"), d, max_cost, per_edit)))
+    hits = message_fuzzy_hits(scan_all(spark, root), "msg", d, max_cost, per_edit)
     return _rewritten(spark, root, hits.select("row_key", "hits"))
 
 

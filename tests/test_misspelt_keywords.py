@@ -1,5 +1,6 @@
 """Misspelt keywords: how many edits short names allow, and small against large dictionaries."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagloom.operators import fuzzy, keywords as K
@@ -29,3 +30,22 @@ def test_only_places_where_a_piece_may_begin_are_compared(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "msg string")
     found = [r[0] for r in rows.select(fuzzy.piece_starts(F.col("msg"), ["kite", "ς"])).collect()]
     assert found == [[1, 8, 12], [1, 2, 7], [1, 3, 5, 7, 8], [1], [8]]
+
+
+def test_rewriting_joins_no_texts(spark, small_root):
+    """Each message is searched in its own row: one read of the messages, and one shuffle to drop copies."""
+    plan = keywords.fuzzy_replace_keywords(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Relation") == 1
+
+
+@pytest.mark.parametrize("max_cost", [0, 1, 2])
+def test_both_searches_find_the_same_in_odd_texts(spark, monkeypatch, max_cost):
+    """Sigmas, a dotted capital I, control characters and white space around names; the texts are made up."""
+    names = ["σας", "i̇zmir", "data lab", "北溟大学", "red"]
+    texts = ["ΣΑΣ σασ", "İzmir İzmr İİzmir", "data  lab\x1cdata\u3000lab", "北溟 大学北大学x", "red\x1c red\nre dred", "", None]
+    dictionary = spark.createDataFrame([(name, name.upper()) for name in names], "keyword string, canonical string")
+    rows = spark.createDataFrame(list(enumerate(texts)), "row_key long, msg string")
+    found = lambda: {tuple(r) for r in fuzzy.fuzzy_hits(rows, "msg", dictionary, max_cost).collect()}
+    small = found()
+    monkeypatch.setattr(K, "MAX_KEYWORDS", 0)
+    assert small and found() == small
