@@ -23,7 +23,7 @@ STRIDE = WINDOW - CONTEXT
 #: Classes from this one on hold the ids that start a word.
 FIRST_START = CLASSES // 2
 #: Windows computed at once, and in one step of training.
-BATCH, STEP = 256, 256
+BATCH, STEP = 128, 256
 #: Ids before another are counted in so many groups; the id that stands before a text.
 BEFORE, FIRST_BEFORE = 512, 50256
 #: Counts that an id's share of its class is worth beside its counts after one group.
@@ -62,7 +62,7 @@ class AttentionModel:
         return cls(slots, classes, log_share, weights)
 
     def _forward(self, slots: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Class logits at the last ``STRIDE`` places of windows of input slots, and what training needs again."""
+        """Class logits (places x CLASSES) at the last ``STRIDE`` places of windows of input slots, and what training needs again."""
         w = self.weights
         x = w["embedding"].take(slots, axis=0)
         last = x[:, CONTEXT:]
@@ -74,24 +74,27 @@ class AttentionModel:
         scores += mask
         np.exp(scores, out=scores)
         scores /= scores @ np.ones((WINDOW, 1), scores.dtype)
-        hidden = last + scores @ value
-        return hidden @ w["output"] + w["bias"], x, query, key, value, scores, hidden
+        # A last column of ones carries the output bias.
+        hidden = np.ones((last.shape[0] * STRIDE, WIDTH + 1), x.dtype)
+        hidden[:, :-1] = (last + scores @ value).reshape(-1, WIDTH)
+        return hidden @ np.vstack([w["output"], w["bias"]]), x, query, key, value, scores, hidden
 
     def slopes(self, slots: np.ndarray, targets: np.ndarray, there: np.ndarray | None = None) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
         """The mean loss of target classes (windows x STRIDE), of those that are ``there``, its gradient, and the embedding rows that this is for."""
         w = self.weights
         logits, x, query, key, value, attention, hidden = self._forward(slots)
         there = np.ones(targets.shape, bool) if there is None else there
-        off = np.exp(np.clip(logits, -HIGHEST, HIGHEST, out=logits), out=logits).reshape(-1, CLASSES)
+        off = np.exp(np.clip(logits, -HIGHEST, HIGHEST, out=logits), out=logits)
         share = (there / max(there.sum(), 1)).astype(off.dtype).ravel()
         total, places = off @ np.ones(CLASSES, off.dtype), np.arange(len(off)) * CLASSES + targets.ravel()
         loss = -float(share @ np.log(off.take(places) / total + 1e-12))
-        off *= (share / total)[:, None]
-        off.ravel()[places] -= share
-        off = off.reshape(logits.shape)
+        off.ravel()[places] -= total
+        # ``scale`` belongs to the rows of ``off``; it is cheaper to apply to the narrow matrices.
+        scale = (share / total)[:, None]
         flat = lambda a: a.reshape(-1, a.shape[-1])
-        grad = {"output": flat(hidden).T @ flat(off), "bias": np.ones(len(places), off.dtype) @ flat(off)}
-        d_hidden = (flat(off) @ w["output"].T).reshape(hidden.shape)
+        output = (hidden * scale).T @ off
+        grad = {"output": output[:-1], "bias": output[-1]}
+        d_hidden = (off @ w["output"].T * scale).reshape(query.shape)
         d_value = attention.transpose(0, 2, 1) @ d_hidden
         d_scores = d_hidden @ turned(value)
         d_scores -= (d_scores * attention) @ np.ones((WINDOW, 1), d_scores.dtype)
@@ -100,8 +103,10 @@ class AttentionModel:
         grad["distance"] = np.bincount(back[back >= 0], d_scores.sum(axis=0)[back >= 0], WINDOW)
         d_query, d_key = d_scores @ key, d_scores.transpose(0, 2, 1) @ query
         last = x[:, CONTEXT:]
-        grad |= {"query": flat(last).T @ flat(d_query), "key": flat(x).T @ flat(d_key), "value": flat(x).T @ flat(d_value)}
-        d_x = (flat(d_key) @ w["key"].T + flat(d_value) @ w["value"].T).reshape(x.shape)
+        d_both = np.concatenate([flat(d_key), flat(d_value)], axis=1)
+        both = flat(x).T @ d_both
+        grad |= {"query": flat(last).T @ flat(d_query), "key": both[:, :WIDTH], "value": both[:, WIDTH:]}
+        d_x = (d_both @ np.hstack([w["key"], w["value"]]).T).reshape(x.shape)
         d_x[:, CONTEXT:] += d_hidden + d_query @ w["query"].T
         order = np.argsort(slots.astype(np.min_scalar_type(len(self.slots))), axis=None, kind="stable")
         ordered = slots.take(order)
