@@ -137,8 +137,7 @@ def hits_in_row(text: Column, dictionary: DataFrame, max_cost: int, per_edit: in
     def batch_hits(texts: pa.Array) -> pa.Array:
         return pa.array(map(hits, texts.to_pylist()), pa.list_(pa.struct(HIT)))
 
-    # Otherwise a filter on the hits would search every text twice.
-    return F.arrow_udf(batch_hits, HITS).asNondeterministic()(text)
+    return F.arrow_udf(batch_hits, HITS)(text)
 
 
 def candidate_spans(messages: DataFrame, text: str, dictionary: DataFrame, max_cost: int, per_edit: int | None = None) -> DataFrame:
