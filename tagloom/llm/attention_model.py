@@ -24,12 +24,16 @@ STRIDE = WINDOW - CONTEXT
 FIRST_START = CLASSES // 2
 #: Windows computed at once, and in one step of training.
 BATCH, STEP = 128, 256
+#: Windows whose matrices are multiplied as one, few enough for their logits to stay in a core's own cache.
+TOGETHER = 16
 #: Ids before another are counted in so many groups; the id that stands before a text.
 BEFORE, FIRST_BEFORE = 512, 50256
 #: Counts that an id's share of its class is worth beside its counts after one group.
 PRIOR = 20
 #: Logits are cut here, far beyond trained ones, so that their exponentials stay finite and above zero.
 HIGHEST = np.float32(60)
+#: Exponentials are taken as powers of two, which numpy computes faster: exp(x) is 2 ** (POWER * x).
+POWER = np.float32(1 / np.log(2))
 
 
 @dataclass
@@ -62,60 +66,66 @@ class AttentionModel:
         return cls(slots, classes, log_share, weights)
 
     def _forward(self, slots: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Class logits (places x CLASSES) at the last ``STRIDE`` places of windows of input slots, and what training needs again."""
+        """Hidden numbers, and a one for the bias, at the last ``STRIDE`` places of windows of input slots, and what led to them.
+
+        The attention weights are left unscaled; ``sums`` are their sums.
+        """
         w = self.weights
         x = w["embedding"].take(slots, axis=0)
         last = x[:, CONTEXT:]
         query, key, value = last @ w["query"], x @ w["key"], x @ w["value"]
         back = np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW)
         mask = np.where(back >= 0, w["distance"][np.maximum(back, 0)], np.float32(-1e9))
-        scores = query @ turned(key)
-        np.clip(scores, -HIGHEST, HIGHEST, out=scores)
-        scores += mask
-        np.exp(scores, out=scores)
-        scores /= scores @ np.ones((WINDOW, 1), scores.dtype)
-        # A last column of ones carries the output bias.
-        hidden = np.ones((last.shape[0] * STRIDE, WIDTH + 1), x.dtype)
-        hidden[:, :-1] = (last + scores @ value).reshape(-1, WIDTH)
-        return hidden @ np.vstack([w["output"], w["bias"]]), x, query, key, value, scores, hidden
+        attention = query @ turned(key)
+        np.clip(attention, -HIGHEST, HIGHEST, out=attention)
+        attention += mask
+        np.exp(attention, out=attention)
+        sums = attention @ np.ones((WINDOW, 1), attention.dtype)
+        seen = attention @ value
+        seen /= sums
+        hidden = np.ones((*seen.shape[:2], WIDTH + 1), x.dtype)
+        np.add(last, seen, out=hidden[..., :-1])
+        return hidden, x, query, key, value, attention, sums, seen
 
     def slopes(self, slots: np.ndarray, targets: np.ndarray, there: np.ndarray | None = None) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
         """The mean loss of target classes (windows x STRIDE), of those that are ``there``, its gradient, and the embedding rows that this is for."""
         w = self.weights
-        logits, x, query, key, value, attention, hidden = self._forward(slots)
+        hidden, x, query, key, value, attention, sums, seen = self._forward(slots)
         there = np.ones(targets.shape, bool) if there is None else there
-        off = np.exp(np.clip(logits, -HIGHEST, HIGHEST, out=logits), out=logits)
-        share = (there / max(there.sum(), 1)).astype(off.dtype).ravel()
-        total, places = off @ np.ones(CLASSES, off.dtype), np.arange(len(off)) * CLASSES + targets.ravel()
-        loss = -float(share @ np.log(off.take(places) / total + 1e-12))
-        off.ravel()[places] -= total
-        # ``scale`` belongs to the rows of ``off``; it is cheaper to apply to the narrow matrices.
-        scale = (share / total)[:, None]
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        output = (hidden * scale).T @ off
+        share = (there / max(there.sum(), 1)).astype(hidden.dtype)
+        weights, back_weights, ones = np.vstack([w["output"], w["bias"]]), turned(w["output"]), np.ones(CLASSES, hidden.dtype)
+        loss, output, d_hidden = 0.0, np.zeros_like(weights), np.empty_like(seen)
+        for at in range(0, len(slots), TOGETHER):
+            some = slice(at, at + TOGETHER)
+            rows = hidden[some].reshape(-1, WIDTH + 1)
+            off = class_logits(rows, weights)
+            np.exp2(off, out=off)
+            total, places = off @ ones, np.arange(len(off)) * CLASSES + targets[some].ravel()
+            loss -= float(share[some].ravel() @ np.log(off.take(places) / total + 1e-12))
+            off.ravel()[places] -= total
+            # ``scale`` belongs to the rows of ``off``; it is cheaper to apply to the narrow matrices.
+            scale = (share[some].ravel() / total)[:, None]
+            output += (rows * scale).T @ off
+            d_hidden[some] = (off @ back_weights * scale).reshape(-1, STRIDE, WIDTH)
         grad = {"output": output[:-1], "bias": output[-1]}
-        d_hidden = (off @ w["output"].T * scale).reshape(query.shape)
-        d_value = attention.transpose(0, 2, 1) @ d_hidden
-        d_scores = d_hidden @ turned(value)
-        d_scores -= (d_scores * attention) @ np.ones((WINDOW, 1), d_scores.dtype)
+        d_seen = d_hidden / sums
+        d_value = attention.transpose(0, 2, 1) @ d_seen
+        d_scores = d_seen @ turned(value)
+        d_scores -= np.einsum("ijk,ijk->ij", d_seen, seen)[..., None]
         d_scores *= attention
         back = np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW)
         grad["distance"] = np.bincount(back[back >= 0], d_scores.sum(axis=0)[back >= 0], WINDOW)
         d_query, d_key = d_scores @ key, d_scores.transpose(0, 2, 1) @ query
-        last = x[:, CONTEXT:]
-        d_both = np.concatenate([flat(d_key), flat(d_value)], axis=1)
-        both = flat(x).T @ d_both
-        grad |= {"query": flat(last).T @ flat(d_query), "key": both[:, :WIDTH], "value": both[:, WIDTH:]}
-        d_x = (d_both @ np.hstack([w["key"], w["value"]]).T).reshape(x.shape)
-        d_x[:, CONTEXT:] += d_hidden + d_query @ w["query"].T
+        grad |= {"query": summed_products(x[:, CONTEXT:], d_query), "key": summed_products(x, d_key), "value": summed_products(x, d_value)}
+        d_x = d_key @ turned(w["key"])
+        d_x += d_value @ turned(w["value"])
+        d_hidden += d_query @ turned(w["query"])
+        d_x[:, CONTEXT:] += d_hidden
         order = np.argsort(slots.astype(np.min_scalar_type(len(self.slots))), axis=None, kind="stable")
         ordered = slots.take(order)
-        new = np.append(True, ordered[1:] != ordered[:-1])
-        rows, place = ordered[new], np.empty(len(order), np.int64)
-        place[order] = new.cumsum() - 1
-        cells = (place[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-        grad["embedding"] = np.bincount(cells, d_x.ravel(), len(rows) * WIDTH).reshape(-1, WIDTH).astype(d_x.dtype)
-        return loss, grad, rows
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        grad["embedding"] = np.add.reduceat(d_x.reshape(-1, WIDTH).take(order, axis=0), first)
+        return loss, grad, ordered[first]
 
     def train(self, texts: Iterable[list[np.ndarray]], rate: float, seed: int = 5) -> int:
         """One pass of AdaGrad over all windows of the texts, a list at a time; returns the number of windows."""
@@ -180,7 +190,7 @@ class AttentionModel:
         """
         w, (queries, keys, values, last) = self.weights, projections
         output = np.vstack([w["output"], w["bias"]])
-        summed = np.stack([np.ones(CLASSES), np.arange(CLASSES) >= FIRST_START], axis=1).astype(np.float32)
+        ones = np.ones(CLASSES, np.float32)
         back = np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW)
         mask = np.where(back >= 0, w["distance"][np.maximum(back, 0)], np.float32(-1e9))
         inputs, targets, there = self.windows(texts)
@@ -195,12 +205,12 @@ class AttentionModel:
             hidden = scores @ values.take(slots, axis=0)
             hidden /= hidden[..., -1:]
             hidden += last.take(scored, axis=0)
-            logits = hidden.reshape(ids.size, -1) @ output
-            np.clip(logits, -HIGHEST, HIGHEST, out=logits)
+            logits = class_logits(hidden.reshape(ids.size, -1), output)
             wanted = logits[np.arange(ids.size), self.classes.take(ids).ravel()]
-            sums = np.log(np.exp(logits, out=logits) @ summed)
-            logs[at : at + BATCH] = (wanted - sums[:, 0]).reshape(ids.shape)
-            starts[at : at + BATCH] = (sums[:, 1] - sums[:, 0]).reshape(ids.shape)
+            np.exp2(logits, out=logits)
+            total = np.log(logits @ ones)
+            logs[at : at + BATCH] = (wanted / POWER - total).reshape(ids.shape)
+            starts[at : at + BATCH] = (np.log(logits[:, FIRST_START:] @ ones[FIRST_START:]) - total).reshape(ids.shape)
         ids = np.concatenate(texts) if texts else np.empty(0, np.int64)
         return logs[there] + self.log_share[ids, groups_before(texts)], starts[there]
 
@@ -219,8 +229,21 @@ class AttentionModel:
 
 
 def turned(matrices: np.ndarray) -> np.ndarray:
-    """Each matrix transposed and laid out anew, which makes products of many small ones faster."""
-    return np.ascontiguousarray(matrices.transpose(0, 2, 1))
+    """Each matrix transposed and laid out anew, which makes products with small ones faster."""
+    return np.ascontiguousarray(matrices.swapaxes(-1, -2))
+
+
+def class_logits(hidden: np.ndarray, output: np.ndarray) -> np.ndarray:
+    """Class logits as powers of two, for rows that end in a one; ``output`` ends in the bias."""
+    logits = hidden @ (output * POWER)
+    return np.clip(logits, -HIGHEST * POWER, HIGHEST * POWER, out=logits)
+
+
+def summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of left.T @ right over windows, some windows at a time: one long product takes twice the time."""
+    whole = len(left) // TOGETHER * TOGETHER
+    parts = [(left[:whole], right[:whole], TOGETHER), (left[whole:], right[whole:], len(left) - whole)]
+    return sum((a.reshape(-1, n * a.shape[1], a.shape[2]).transpose(0, 2, 1) @ b.reshape(-1, n * b.shape[1], b.shape[2])).sum(axis=0) for a, b, n in parts if len(a))
 
 
 def groups_before(texts: list[np.ndarray]) -> np.ndarray:

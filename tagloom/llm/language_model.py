@@ -99,7 +99,9 @@ def _counted(batches, starts: np.ndarray):
 
     for _, texts in _id_lists(batches):
         ids = np.concatenate(texts)
-        np.add.at(pairs, ids * BEFORE + groups_before(texts), 1)
+        # Sorted first, since the table of pairs is too large for random access.
+        used, n = np.unique(ids * BEFORE + groups_before(texts), return_counts=True)
+        pairs[used] += n.astype(np.int32)
         keys.append(word_keys(ids, np.flatnonzero(starts[ids])))
         if sum(map(len, keys)) > COUNTED:
             yield from rows(False, *np.unique(np.concatenate(keys), return_counts=True))
@@ -148,7 +150,8 @@ def _scored(batches, starts: np.ndarray, total: float, learnt: Broadcast):
         ids = np.concatenate(texts)
         first = np.flatnonzero(starts[ids])
         found = word_keys(ids, first)
-        place = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
+        order, place = np.argsort(found), np.empty(len(found), np.int64)
+        place[order] = np.minimum(np.searchsorted(keys, found[order]), max(len(keys) - 1, 0))
         rare = keys[place] != found if len(keys) else np.ones(len(found), bool)
         known = np.where(rare, 0.0, logs[place] if len(logs) else 0.0)
 
