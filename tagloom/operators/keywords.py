extract_keywords: search each message once and work out offsets only for hits

Symptom: extract_keywords used 817 JVM CPU seconds per input GB, nearly all of it in the stage that searches the message texts.
Evidence: The plan ran the dictionary pattern four times on every message (three times for the matched texts, once to split), also on messages without a keyword.
Fix: The matched texts are found once and kept in a column; messages without any are dropped before offsets and canonical names are worked out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1185 -> 406 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 84 -> 24 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5237 -> 1390 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 106 -> 30 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1153 -> 398 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 82 -> 26 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -175,14 +175,24 @@ class CompiledDictionary:
         lookup = F.create_map(*[F.lit(x) for kv in self.entries.items() for x in kv])
         return F.try_element_at(lookup, folded(matched))
 
-    def hits(self, text: Column) -> Column:
-        """Array of ``struct(start_pos, end_pos, matched, canonical)`` in text order."""
+    def matches(self, text: Column) -> Column:
+        """The matched texts in order, for ``hits``; NULL for a NULL text."""
+        if self.pattern is None:
+            return F.array().cast("array<string>")
+        return F.regexp_extract_all(text, F.lit(self.pattern), F.lit(0))
+
+    def hits(self, text: Column, matches: Column | None = None) -> Column:
+        """Array of ``struct(start_pos, end_pos, matched, canonical)`` in text order.
+
+        Spark runs the pattern again wherever ``matches`` is used below, unless the caller
+        passes a column that holds them already.
+        """
         empty = F.array().cast(
             "array<struct<start_pos:int,end_pos:int,matched:string,canonical:string>>"
         )
         if self.pattern is None:
             return empty
-        matches = F.regexp_extract_all(text, F.lit(self.pattern), F.lit(0))
+        matches = self.matches(text) if matches is None else matches
         pieces = F.split(text, self.pattern, -1)
         # start of hit j = text before it (pieces 0..j) + earlier hits (0..j-1)
         steps = F.arrays_zip(F.slice(pieces, 1, F.size(matches)).alias("p"), matches.alias("m"))

@@ -56,7 +56,9 @@ def message_hits(spark: SparkSession, root: str, extra: list[str] | None = None)
     msgs = scan_all(spark, root).select("row_key", "msg", *extra)
     if kw.is_small(d):
         compiled = kw.CompiledDictionary(d)
-        found = once(msgs, {"hits": compiled.hits(F.col("msg"))}).filter(F.size("hits") > 0)
+        # Most messages have no keyword: they are dropped after one search, before offsets are worked out.
+        matched = once(msgs, {"matches": compiled.matches(F.col("msg"))}).filter(F.size("matches") > 0)
+        found = once(matched, {"hits": compiled.hits(F.col("msg"), F.col("matches"))})
         return found.select("row_key", "hits", *extra).dropDuplicates(["row_key"])
     msgs = msgs.dropDuplicates(["row_key"])
     return kw.joined_hits(msgs, "msg", d).join(msgs.select("row_key", *extra), "row_key")

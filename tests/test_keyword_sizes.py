@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import keywords as K
 from tagloom.plans import keywords
+from tagloom.sources.tables import MESSAGE_COLUMNS
 
 LETTERS = ["İ", "i", "I", "Σ", "σ", "ς", "ß", "K", "k", "北", "京", "a", "A", "b", " ", "_", "7", "😀", "\n", "."]
 
@@ -64,3 +65,14 @@ def test_texts_worth_structuring(spark, small_root):
     assert len(got) == len(want) and {r["row_key"]: (r["in_msg"], r["in_sender"]) for r in got} == want
     found = {r["row_key"]: r["keywords"] for r in keywords.extract_keywords(spark, small_root).collect()}
     assert found == {r["row_key"]: [h[3] for h in scan(r["msg"], names)] for r in read("messages") if scan(r["msg"], names)}
+
+
+def test_empty_repeated_and_keyless_messages(spark, tmp_path):
+    texts = [("none", None), ("empty", ""), ("plain", "no name"), ("twice", "a kite, a Kite"), ("twice", "a kite, a Kite"), (None, "😀 KITE"), (None, "😀 KITE"), ("inside", "kites_kite kite")]
+    messages = spark.createDataFrame(texts, "row_key string, msg string")
+    messages.select("*", *[F.lit(None).cast("string").alias(c) for c in MESSAGE_COLUMNS if c not in messages.columns]).write.parquet(f"{tmp_path}/messages.parquet")
+    spark.createDataFrame([(1, "kite=>Kite")], "line_no int, line string").write.parquet(f"{tmp_path}/keyword_lines.parquet")
+    found = {r["row_key"]: r["keywords"] for r in keywords.extract_keywords(spark, str(tmp_path)).collect()}
+    assert found == {"twice": ["Kite", "Kite"], None: ["Kite"], "inside": ["Kite"]}
+    spans = sorted(tuple(r)[1:4] for r in keywords.keyword_spans(spark, str(tmp_path)).collect())
+    assert spans == [(2, 6, "KITE"), (2, 6, "kite"), (10, 14, "Kite"), (11, 15, "kite")]

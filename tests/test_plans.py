@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from tagloom.plans import labeling, registry
+from tagloom.plans import keywords, labeling, registry
 from tagloom.sources.tables import batch_scope
 
 
@@ -30,3 +30,9 @@ def test_dashboard_reads_registry_once(spark, root):
     )
     plan = plan_of(indicators)
     assert plan.count("FileScan parquet") == 1
+
+
+def test_messages_without_keywords_are_searched_once(spark, small_root):
+    plan = plan_of(keywords.extract_keywords(spark, small_root))
+    offsets, search = plan.split("Filter (size(matches")
+    assert "canonical" in offsets and search.count("regexp_extract_all(") == 1 and "canonical" not in search
