rule_impact_job: search plain text before patterns, test few rules a step

Symptom: rule_impact_job used 790 JVM CPU seconds per input GB, nearly all of it in the stage that tests every rule on every message.
Evidence: Regular expressions and case-blind sender tests ran on messages that lack plain text which the rule needs. All rules were tested in one generated function of 23,925 bytes of bytecode; the JVM doesn't compile functions above 8,000. The captured entity was also worked out twice for each place.
Fix: A rule's needed plain text is searched first, rules are tested five a step, and each captured entity is worked out once, only where a rule fired.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1237 -> 823 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 83 -> 49 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 6677 -> 3112 s, shuffle 2.46 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 167 -> 64 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1243 -> 653 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 83 -> 40 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,10 @@ WORD_CHARS = "A-Za-z0-9_"
 
 # Characters that make a pattern more than a plain literal.
 _REGEX_META = set("\\.^$*+?()[]{}|")
+# Parts of a pattern: an escape, a character class, a repeat count, or any one character.
+_PART = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\{[\d,]+\}|.", re.DOTALL)
+# Groups that set flags, such as (?i), under which a text can match without holding the pattern's letters.
+_FLAGS = re.compile(r"\(\?[^P:=!<>]")
 
 
 def literal_alternatives(pattern: str, caseless: bool = False) -> list[str] | None:
@@ -32,6 +37,45 @@ def literal_alternatives(pattern: str, caseless: bool = False) -> list[str] | No
     return parts
 
 
+def needed_text(pattern: str) -> str:
+    """The longest plain text outside groups that every match of a pattern holds; empty if none is certain."""
+    if _FLAGS.search(pattern):
+        return ""
+    pieces, depth = [""], 0
+    for part in _PART.findall(pattern):
+        nested = part[0] == "[" and "[" in part[1:]
+        if nested or (part[0] == "\\" and part[1].isalnum() and part[1] not in "dDwWsSbB") or (part == "|" and not depth):
+            return ""
+        if part in ("(", ")"):
+            depth += 1 if part == "(" else -1
+            pieces.append("")
+        elif depth:
+            continue
+        elif part in ("*", "?") or part[0] == "{":
+            pieces[-1] = pieces[-1][:-1]
+            pieces.append("")
+        elif part in (".", "^", "$", "+") or len(part) > 1:
+            pieces.append("")
+        else:
+            pieces[-1] += part
+    return max(pieces, key=len)
+
+
+def may_match(text: Column, patterns) -> Column:
+    """False where the text lacks plain text that one of the patterns needs.
+
+    A search for plain text costs a small part of a regular expression, so this goes before
+    a rule whose sender and text patterns rarely match.
+    """
+    tests = []
+    for pattern in patterns:
+        if literal_alternatives(pattern) is not None:
+            tests.append(found(text, pattern))
+        elif needed := needed_text(pattern):
+            tests.append(F.coalesce(text.contains(F.lit(needed)), F.lit(False)))
+    return reduce(lambda a, b: a & b, tests, F.lit(True))
+
+
 def found(text: Column, pattern: str, caseless: bool = False) -> Column:
     """Pattern searched anywhere in the text; NULL text never matches."""
     if pattern == ".":

@@ -6,6 +6,8 @@ from collections import Counter
 import pytest
 
 import models
+from pyspark.sql import functions as F
+from tagloom.operators.patterns import found, may_match, needed_text
 from tagloom.plans import masters, rule_checks
 
 
@@ -46,6 +48,26 @@ def test_rule_impact_equals_removing_each_rule(spark, data_dir, which):
     assert all(r["gained"] == 0 for r in got if r["pack"] == "label") and any(r["lost"] for r in got)
 
 
+def test_needed_text_stands_in_every_match():
+    needed = {
+        "ab*cd": "cd", "a+b": "a", "a{2}b": "b", "x(a|b)yz?": "x", "(?<!no )fee": "fee", "(?P<n>a)bcd": "bcd", r"fine\d+ due now": " due now", "[ab]{0,3}cde": "cde",
+        "(?i)ab": "", "(?i:ab)": "", "ab|c": "", r"\x41b": "", "[a[b]]": "", ".": "", "": "",
+    }
+    assert {pattern: needed_text(pattern) for pattern in needed} == needed
+
+
+def test_quick_search_never_rules_out_a_match(spark, odd_root):
+    rules = [*models.table(odd_root, "entity_rules"), *models.table(odd_root, "label_rules")]
+    patterns = sorted({r["level_1_forward_rule_content"] for r in rules} | {"|x", "a?", "ID:\\s?"})
+    texts = spark.read.parquet(f"{odd_root}/messages.parquet").select("msg").union(spark.createDataFrame([(None,), ("",), ("\n",)], "msg string"))
+    msg = F.col("msg")
+    wrong, passed = texts.agg(*[F.count_if(test) for test in (
+        F.array_contains(F.array(*[found(msg, p) & ~may_match(msg, [p]) for p in patterns]), True),
+        F.array_contains(F.array(*[may_match(msg, [p]) for p in patterns if needed_text(p)]), False),
+    )]).first()
+    assert wrong == 0 and passed > 0
+
+
 def test_label_rule_timing_counts_matches(spark, odd_root):
     texts = [models.none_if_nan(r["msg"]) for r in models.table(odd_root, "messages")]
     got = {r["id"]: r for r in rule_checks.label_rule_timing(spark, odd_root).collect()}
