keyword_spans: work out offsets without compiling the pattern for each message

Symptom: keyword_spans still used 203 JVM CPU seconds per input GB after messages without keywords were dropped early.
Evidence: Offsets came from splitting the text at the hits, and Spark's split compiles its pattern again for every row. That grows with the dictionary as well as with the hits.
Fix: The text between hits is taken with regexp_extract_all, which compiles the pattern once a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1163 -> 413 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 87 -> 23 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5402 -> 1583 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 108 -> 33 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1209 -> 397 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 111 -> 24 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -7,8 +7,8 @@ longest keyword at each position and resumes right after a hit, so hits never ov
 
 The dictionary is compiled into one trie-shaped regular expression (shared prefixes are
 written once and a longer continuation is tried before a shorter one), then evaluated by
-Spark's regex functions: ``regexp_extract_all`` yields the hits in order and ``split`` on
-the same pattern yields the text between them, from which character offsets follow.
+Spark's regex functions: ``regexp_extract_all`` yields the hits in order, and with the same
+pattern the text between them, from which character offsets follow.
 Matching ignores case on the original text, so offsets and matched text refer to it.
 
 Case is folded one character at a time (``folded``), so folding never moves an offset. Larger
@@ -193,9 +193,10 @@ class CompiledDictionary:
         if self.pattern is None:
             return empty
         matches = self.matches(text) if matches is None else matches
-        pieces = F.split(text, self.pattern, -1)
+        # Text between each hit and the one before it; F.split would compile the pattern again for every row.
+        pieces = F.regexp_extract_all(text, F.lit(rf"\G(?s:(.*?)){self.pattern}"), F.lit(1))
         # start of hit j = text before it (pieces 0..j) + earlier hits (0..j-1)
-        steps = F.arrays_zip(F.slice(pieces, 1, F.size(matches)).alias("p"), matches.alias("m"))
+        steps = F.arrays_zip(pieces.alias("p"), matches.alias("m"))
         init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<int>").alias("starts"))
         starts = F.aggregate(
             steps,

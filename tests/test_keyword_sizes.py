@@ -76,3 +76,11 @@ def test_empty_repeated_and_keyless_messages(spark, tmp_path):
     assert found == {"twice": ["Kite", "Kite"], None: ["Kite"], "inside": ["Kite"]}
     spans = sorted(tuple(r)[1:4] for r in keywords.keyword_spans(spark, str(tmp_path)).collect())
     assert spans == [(2, 6, "KITE"), (2, 6, "kite"), (10, 14, "Kite"), (11, 15, "kite")]
+
+
+def test_offsets_in_long_texts(spark):
+    text = "kites 😀\n" * 50_000 + "red kite, 北kite北" + "\r\n kites" * 50_000
+    dictionary = K.CompiledDictionary(spark.createDataFrame([("kite", "Kite"), ("red", "Red")], "keyword string, canonical string"))
+    hits = spark.createDataFrame([(text,)], "msg string").select(dictionary.hits(F.col("msg"))).first()[0]
+    assert [tuple(h) for h in hits] == scan(text, {"kite": "Kite", "red": "Red"})
+    assert [h["start_pos"] - 400_000 for h in hits] == [0, 4, 11]

@@ -36,3 +36,8 @@ def test_messages_without_keywords_are_searched_once(spark, small_root):
     plan = plan_of(keywords.extract_keywords(spark, small_root))
     offsets, search = plan.split("Filter (size(matches")
     assert "canonical" in offsets and search.count("regexp_extract_all(") == 1 and "canonical" not in search
+
+
+def test_offsets_do_not_compile_the_pattern_for_each_message(spark, small_root):
+    plan = plan_of(keywords.keyword_spans(spark, small_root))
+    assert "start_pos" in plan and "split(" not in plan
